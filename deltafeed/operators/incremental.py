@@ -18,7 +18,7 @@ from deltafeed.functions.time import ntz_literal
 
 def changed_since(df: DataFrame, cursor, ts: str = "updated_at", until=None) -> DataFrame:
     """Rows with ``cursor < ts`` (and ``ts <= until`` when given)."""
-    cond = F.col(ts) > ntz_literal(cursor)
+    cond = F.col(ts).isNotNull() if cursor is None else F.col(ts) > ntz_literal(cursor)
     if until is not None:
         cond = cond & (F.col(ts) <= ntz_literal(until))
     return df.where(cond)

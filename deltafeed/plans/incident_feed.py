@@ -92,7 +92,7 @@ class FeedSources:
 
 def changed_reports(reports: DataFrame, cursor=DATA_CURSOR, until=None, where: Column | None = None) -> DataFrame:
     """Reports changed after ``cursor`` (and at or before ``until``), optionally filtered by ``where``."""
-    changed = changed_since(reports, cursor, "updated_at", until)
+    changed = reports if cursor is None and until is None else changed_since(reports, cursor, "updated_at", until)
     return changed if where is None else changed.where(where)
 
 
