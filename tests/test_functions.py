@@ -104,3 +104,12 @@ def test_page_fold_matches_page_ends(spark):
     got = {r["case"]: r["pages"] for r in df.select("case", page_fold(F.col("hist"), "n", F.col("cap")).alias("pages")).collect()}
     for i, (counts, cap) in enumerate(cases):
         assert got[i] == len(page_ends(counts, cap))
+
+
+def test_doubles_print_in_plain_decimal_notation(spark):
+    from deltafeed.functions.json import json_number
+
+    values = [0.000159, -0.000159, 36.0, 36.8219, 1.5e-5, 12345678.9, 0.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(json_number(F.col("x"))).collect()]
+    assert got == ["0.000159", "-0.000159", "36.0", "36.8219", "0.000015", "12345678.9", "0.0", "null"]
