@@ -144,10 +144,13 @@ def feed_groups(parents: DataFrame, src: FeedSources, keys: DataFrame | None = N
     )
 
 
-def bounded_keys(parents: DataFrame, bound: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
-    """The parents' ids when there are at most ``bound`` of them, else None."""
+def bounded_keys(parents: DataFrame, bound: int | None = None) -> DataFrame | None:
+    """The parents' ids when there are at most ``bound`` of them (default ``MAX_BROADCAST_KEYS``), else None."""
+    limit = MAX_BROADCAST_KEYS if bound is None else bound
+    if limit <= 0:
+        return None
     keys = parents.select("id")
-    return keys if count_at_most(keys, bound) is not None else None
+    return keys if count_at_most(keys, limit) is not None else None
 
 
 def finish(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -155,13 +158,14 @@ def finish(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return cast_flags(rows).select(*FEED_COLUMNS, *(extra or []))
 
 
-def feed_rows(parents: DataFrame, src: FeedSources) -> DataFrame:
+def feed_rows(parents: DataFrame, src: FeedSources, max_broadcast_keys: int | None = None) -> DataFrame:
     """Uncapped feed rows (flags still raw) of ``parents``.
 
-    A small parent set is broadcast to filter the children where they are
-    read; a large one joins them through the shuffle on the report id.
+    A parent set of at most ``max_broadcast_keys`` ids (default
+    ``MAX_BROADCAST_KEYS``) is broadcast to filter the children where they
+    are read; a larger one joins them through the shuffle on the report id.
     """
-    return feed_groups(parents, src, bounded_keys(parents))
+    return feed_groups(parents, src, bounded_keys(parents, max_broadcast_keys))
 
 
 def incident_feed(
@@ -172,28 +176,32 @@ def incident_feed(
     until=None,
     where: Column | None = None,
     extra: list[str] | None = None,
+    max_broadcast_keys: int | None = None,
 ) -> DataFrame:
     """The data feed of reports changed after ``cursor``.
 
     ``limit`` caps the page to the oldest rows in feed order (None: every
     row); ``with_ties`` widens a full page to every row sharing its last
     update time; ``until`` bounds update times from above; ``where`` filters
-    reports before the cap (e.g. on consent).
+    reports before the cap (e.g. on consent); ``max_broadcast_keys`` bounds
+    the uncapped report set that may be broadcast into the child scans.
     """
     parents = changed_reports(src.reports, cursor, until, where)
     if limit is None:
-        return finish(feed_rows(parents, src), extra)
+        return finish(feed_rows(parents, src, max_broadcast_keys), extra)
     candidates = oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id")
     rows = feed_groups(restrict_to_keys(parents, "id", candidates, "id"), src, candidates)
     if with_ties:
         last = page_boundary(rows, limit, FEED_ORDER)
         if last is not None:
             bound = last if until is None else min(last, until)
-            return incident_feed(src, cursor, None, False, bound, where, extra)
+            return incident_feed(src, cursor, None, False, bound, where, extra, max_broadcast_keys)
     return finish(oldest_first(rows, limit, FEED_ORDER), extra)
 
 
-def incident_feed_parent_grain(src: FeedSources, cursor=DATA_CURSOR, until=None) -> DataFrame:
+def incident_feed_parent_grain(
+    src: FeedSources, cursor=DATA_CURSOR, until=None, max_broadcast_keys: int | None = None
+) -> DataFrame:
     """One row per changed report and distinct survivor tuple, with each report's full child id lists.
 
     A report without survivors gives one row with NULL attributes. The
@@ -201,7 +209,7 @@ def incident_feed_parent_grain(src: FeedSources, cursor=DATA_CURSOR, until=None)
     ascending, and are the same on every row of a report.
     """
     parents = changed_reports(src.reports, cursor, until)
-    keys = bounded_keys(parents)
+    keys = bounded_keys(parents, max_broadcast_keys)
     nat = src.natures.select("case_id", NATURE_ID)
     sta = src.statuses.select("case_id", STATUS_ID)
     sur = src.survivors.select("case_id", *SURVIVOR_COLUMNS)
