@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deltafeed.functions.flags import yes_flag
-from deltafeed.functions.time import ntz_literal
+from deltafeed.functions.time import as_cursor, ntz_literal
 from deltafeed.operators.cursors import cursor_of
-from deltafeed.operators.incremental import changed_since
+from deltafeed.operators.incremental import changed_since, oldest_first, page_boundary
+from deltafeed.operators.reshape import restrict_to_keys
 from deltafeed.operators.versions import late_arrivals
 from deltafeed.plans.incident_feed import (
     FEED_ORDER,
@@ -24,8 +24,6 @@ from deltafeed.plans.incident_feed import (
     feed_rows,
     report_fanout,
 )
-from deltafeed.operators.incremental import oldest_first, page_boundary
-from deltafeed.operators.reshape import restrict_to_keys
 from deltafeed.presets import (
     DATA_CURSOR,
     FLAG_COLUMNS,
@@ -33,7 +31,6 @@ from deltafeed.presets import (
     INCIDENT_CAP,
     LOOKUP_CAP,
     LOOKUP_REFERENCES,
-    META_CURSOR,
     NATURE_ID,
     PLAIN_LOOKUPS,
     SOURCE_NAME,
@@ -88,8 +85,6 @@ def page_tie_loss(src: FeedSources, cursor=DATA_CURSOR, limit: int = INCIDENT_CA
         total = feed_rows(src.reports.where(at_last), src).count()
         lost = total - kept
     schema = "cursor timestamp_ntz, last_updated_at timestamp_ntz, kept_at_last bigint, lost_at_last bigint"
-    from deltafeed.functions.time import as_cursor
-
     return spark.createDataFrame([(as_cursor(cursor), last, kept, lost)], schema)
 
 
@@ -155,24 +150,26 @@ def never_sent_rows(tables: Tables) -> DataFrame:
 def dangling_lookup_ids(tables: Tables) -> DataFrame:
     """Ids in reports and survivor rows that match no row of the lookup they refer to.
 
-    References are unpivoted and counted per distinct value first, so the
-    anti-join compares one row per (column, value) against the lookup keys.
+    Each referring table is read once: its reference columns are unpivoted
+    into (column, target, value) and counted per distinct value, so the
+    anti-join compares one row per (column, value) with the lookup keys.
     """
-    reports, survivors = tables["gbv_incident_reports"], tables["gbv_survivors_datas"]
     refs = []
-    for table, column, target in LOOKUP_REFERENCES:
-        frame = reports if table == "gbv_incident_reports" else survivors
+    for table in ("gbv_incident_reports", "gbv_survivors_datas"):
+        columns = [(column, target) for t, column, target in LOOKUP_REFERENCES if t == table]
+        entries = F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.lit(g).alias("target"), F.col(c).alias("missing_id"))
+                for c, g in columns
+            ]
+        )
         refs.append(
-            frame.where(F.col(column).isNotNull())
-            .groupBy(column)
+            tables[table]
+            .select(F.inline(entries))
+            .where(F.col("missing_id").isNotNull())
+            .groupBy("column_name", "target", "missing_id")
             .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(target).alias("target"),
-                F.col(column).alias("missing_id"),
-                "rows",
-            )
+            .withColumn("table_name", F.lit(table))
         )
     keys = [tables["lookup_entries"].select(F.col("table_name").alias("target"), F.col("id").alias("missing_id"))]
     for name in ["case_sub_categories", "counties", "sub_counties"]:

@@ -18,6 +18,7 @@ JOBS = {
     "incident_feed_parent_grain": incident_feed.run_incident_feed_parent_grain,
     "incident_feed_json": incident_feed.run_incident_feed_json,
     "metadata_bundle": metadata.run_metadata_bundle,
+    "project_by_spec": metadata.run_project_by_spec,
     "group_to_grain": incident_feed.run_group_to_grain,
     "left_join_attributes": incident_feed.run_left_join_attributes,
     "left_join_fanout": incident_feed.run_left_join_fanout,
