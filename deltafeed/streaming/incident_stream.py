@@ -51,37 +51,36 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def upsert_batch(batch: DataFrame, src: FeedSources, target: str, buckets: int) -> None:
-    """Apply one micro-batch of landed versions to the target."""
+    """Apply one micro-batch of landed versions to the target.
+
+    Only the buckets that the batch's reports hash to are read and
+    rewritten; the bucket list is bounded by ``buckets`` and prunes the
+    target's partition folders.
+    """
     spark = batch.sparkSession
-    newest = newest_versions(batch)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    ensure_checkpoint_dir(spark)
+    newest = newest_versions(batch).withColumn("bucket", bucket).checkpoint(eager=True)
+    touched = sorted(r["bucket"] for r in newest.select("bucket").distinct().collect())
+    if not touched:
+        return
     order = version_order("updated_at", "landed_at")
+    current = None
     if path_exists(spark, target):
-        current = spark.read.parquet(target)
+        current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
         held = current.select("id", order.alias("_held")).dropDuplicates(["id"])
-        candidates = newest.join(held, "id", "left").where(F.col("_held").isNull() | (order > F.col("_held")))
+        winners = newest.join(held, "id", "left").where(F.col("_held").isNull() | (order > F.col("_held"))).drop("_held")
     else:
-        current = None
-        candidates = newest.withColumn("_held", F.lit(None))
-    winners = candidates.select(*REPORT_COLUMNS, "landed_at").withColumn(
-        "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    )
-    ensure_checkpoint_dir(spark)
+        winners = newest
     winners = winners.checkpoint(eager=True)
     if winners.isEmpty():
         return
-    rows = finish(feed_rows(winners.drop("bucket"), src), ["landed_at"]).withColumn(
-        "bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    )
-    content = rows
+    rows = finish(feed_rows(winners.drop("bucket"), src), ["landed_at"]).withColumn("bucket", bucket)
+    content = rows.select(*TARGET_COLUMNS, "bucket")
     if current is not None:
-        touched = winners.select("bucket").distinct()
-        kept = (
-            current.join(F.broadcast(touched), "bucket", "left_semi")
-            .join(winners.select("id"), "id", "left_anti")
-            .select(*TARGET_COLUMNS, "bucket")
-        )
-        content = kept.unionByName(rows.select(*TARGET_COLUMNS, "bucket"))
-    content = content.select(*TARGET_COLUMNS, "bucket").checkpoint(eager=True)
+        kept = current.join(winners.select("id"), "id", "left_anti").select(*TARGET_COLUMNS, "bucket")
+        content = kept.unionByName(content)
+    content = content.checkpoint(eager=True)
     (
         content.repartition("bucket")
         .write.mode("overwrite")
