@@ -105,3 +105,34 @@ def test_older_version_landing_later_never_replaces_newer(spark, scratch):
     got = sorted((r["id"], r["status"]) for r in read_target(spark, target).collect())
     assert got == [(1, "new"), (2, "only")]
     assert schema is not None
+
+
+def test_feed_stream_publishes_each_batch_once(spark, scratch):
+    import json
+
+    from deltafeed.plans.incident_feed import feed_rows, finish
+    from deltafeed.streaming.feed_stream import feed_stream, read_published
+    from deltafeed.streaming.incident_stream import newest_versions
+
+    tables = Tables(spark, sf_dir("sf0.01"))
+    parts = split_by(tables["incident_report_changes"], "landed_at", 2)
+    landing, target, log, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/log", f"{scratch}/ckpt"
+    src = FeedSources.from_tables(tables)
+    land(parts[0], landing, "c1")
+    feed_stream(read_change_stream(spark, landing), src, target, log, ckpt).awaitTermination()
+    land(parts[1], landing, "c2")
+    feed_stream(read_change_stream(spark, landing), src, target, log, ckpt).awaitTermination()
+    feed_stream(read_change_stream(spark, landing), src, target, log, ckpt).awaitTermination()
+    published = read_published(spark, target).collect()
+    assert len({r["batch"] for r in published}) == 2
+    from collections import Counter
+
+    got = Counter((rec["id"], rec["updated_at"]) for r in published for rec in json.loads(r["body"])["data"])
+    expected = Counter()
+    for part in parts:
+        for row in finish(feed_rows(newest_versions(part), src)).collect():
+            stamp = row["updated_at"].strftime("%Y-%m-%dT%H:%M:%S.000Z") if row["updated_at"] else None
+            expected[(row["id"], stamp)] += 1
+    assert got == expected
+    receipts = spark.read.parquet(log).collect()
+    assert len(receipts) == 2 and sum(r["row_count"] for r in receipts) == sum(got.values())
