@@ -44,6 +44,7 @@ from deltafeed.presets import (
     STATUS_ID,
     SURVIVOR_COLUMNS,
 )
+from deltafeed.session import ensure_checkpoint_dir
 from deltafeed.sources.tables import Tables
 
 # Survivor times: grouped on, never published.
@@ -144,13 +145,21 @@ def feed_groups(parents: DataFrame, src: FeedSources, keys: DataFrame | None = N
     )
 
 
+def materialize_keys(keys: DataFrame) -> DataFrame:
+    """Compute a small key set once: checkpointed under the shared folder, so every child table
+    restricted by it reads the stored keys instead of recomputing them."""
+    ensure_checkpoint_dir(keys.sparkSession)
+    return keys.checkpoint(eager=True)
+
+
 def bounded_keys(parents: DataFrame, bound: int | None = None) -> DataFrame | None:
-    """The parents' ids when there are at most ``bound`` of them (default ``MAX_BROADCAST_KEYS``), else None."""
+    """The parents' ids, materialised, when there are at most ``bound`` of them (default
+    ``MAX_BROADCAST_KEYS``); else None."""
     limit = MAX_BROADCAST_KEYS if bound is None else bound
     if limit <= 0:
         return None
     keys = parents.select("id")
-    return keys if count_at_most(keys, limit) is not None else None
+    return materialize_keys(keys) if count_at_most(keys, limit) is not None else None
 
 
 def finish(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -189,7 +198,7 @@ def incident_feed(
     parents = changed_reports(src.reports, cursor, until, where)
     if limit is None:
         return finish(feed_rows(parents, src, max_broadcast_keys), extra)
-    candidates = oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id")
+    candidates = materialize_keys(oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id"))
     rows = feed_groups(restrict_to_keys(parents, "id", candidates, "id"), src, candidates)
     if with_ties:
         last = page_boundary(rows, limit, FEED_ORDER)
