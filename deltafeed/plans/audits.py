@@ -14,14 +14,13 @@ from deltafeed.functions.flags import yes_flag
 from deltafeed.functions.time import as_cursor, ntz_literal
 from deltafeed.operators.cursors import cursor_of
 from deltafeed.operators.incremental import changed_since, oldest_first, page_boundary
-from deltafeed.operators.reshape import restrict_to_keys
 from deltafeed.operators.versions import late_arrivals
 from deltafeed.plans.incident_feed import (
     FEED_ORDER,
     FeedSources,
     changed_reports,
-    feed_groups,
     feed_rows,
+    page_rows,
     report_fanout,
 )
 from deltafeed.presets import (
@@ -74,9 +73,7 @@ def missed_child_edits(tables: Tables, cursor=DATA_CURSOR) -> DataFrame:
 def page_tie_loss(src: FeedSources, cursor=DATA_CURSOR, limit: int = INCIDENT_CAP) -> DataFrame:
     """How many rows a hard cap leaves behind inside the last update time of the page."""
     spark = src.reports.sparkSession
-    parents = changed_reports(src.reports, cursor)
-    candidates = oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id")
-    rows = feed_groups(restrict_to_keys(parents, "id", candidates, "id"), src, candidates)
+    rows = page_rows(src, cursor, limit)
     last = page_boundary(rows, limit, FEED_ORDER)
     kept = lost = 0
     if last is not None:

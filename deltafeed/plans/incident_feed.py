@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from deltafeed.functions.arrays import empty_ids, is_truthy_id, repeat_counts
 from deltafeed.functions.flags import cast_flags
 from deltafeed.functions.json import json_object
+from deltafeed.functions.time import as_cursor
 from deltafeed.operators.incremental import changed_since, count_at_most, oldest_first, page_boundary
 from deltafeed.operators.reshape import restrict_to_keys, value_counts
 from deltafeed.presets import (
@@ -177,6 +178,30 @@ def feed_rows(parents: DataFrame, src: FeedSources, max_broadcast_keys: int | No
     return feed_groups(parents, src, bounded_keys(parents, max_broadcast_keys))
 
 
+def page_rows(
+    src: FeedSources,
+    cursor=DATA_CURSOR,
+    limit: int = INCIDENT_CAP,
+    until=None,
+    where: Column | None = None,
+    max_broadcast_keys: int | None = None,
+) -> DataFrame:
+    """Feed rows (flags still raw) of every report that can reach the first ``limit`` rows.
+
+    Each report yields at least one row, so only the ``limit`` oldest
+    changed reports can; their ids come from one top-k, are checkpointed,
+    and restrict the child tables where they are read. A ``limit`` above the
+    broadcast bound joins all changed reports through the shuffle instead.
+    """
+    parents = changed_reports(src.reports, cursor, until, where)
+    bound = MAX_BROADCAST_KEYS if max_broadcast_keys is None else max_broadcast_keys
+    if limit > bound:
+        return feed_groups(parents, src)
+    page_reports = oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id")
+    candidates = materialize_keys(page_reports)
+    return feed_groups(restrict_to_keys(parents, "id", candidates, "id"), src, candidates)
+
+
 def incident_feed(
     src: FeedSources,
     cursor=DATA_CURSOR,
@@ -193,17 +218,16 @@ def incident_feed(
     row); ``with_ties`` widens a full page to every row sharing its last
     update time; ``until`` bounds update times from above; ``where`` filters
     reports before the cap (e.g. on consent); ``max_broadcast_keys`` bounds
-    the uncapped report set that may be broadcast into the child scans.
+    the report set that may be broadcast into the child scans.
     """
-    parents = changed_reports(src.reports, cursor, until, where)
     if limit is None:
+        parents = changed_reports(src.reports, cursor, until, where)
         return finish(feed_rows(parents, src, max_broadcast_keys), extra)
-    candidates = materialize_keys(oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id"))
-    rows = feed_groups(restrict_to_keys(parents, "id", candidates, "id"), src, candidates)
+    rows = page_rows(src, cursor, limit, until, where, max_broadcast_keys)
     if with_ties:
         last = page_boundary(rows, limit, FEED_ORDER)
         if last is not None:
-            bound = last if until is None else min(last, until)
+            bound = last if until is None else min(last, as_cursor(until))
             return incident_feed(src, cursor, None, False, bound, where, extra, max_broadcast_keys)
     return finish(oldest_first(rows, limit, FEED_ORDER), extra)
 

@@ -125,3 +125,11 @@ def test_parent_grain_has_full_lists_per_report(spark):
         ],
         key=repr,
     )
+
+
+def test_large_page_uses_the_shuffle_path_with_the_same_rows(spark):
+    src = edge_sources(spark)
+    small = incident_feed(src, CURSOR, limit=4, max_broadcast_keys=100).collect()
+    large = incident_feed(src, CURSOR, limit=4, max_broadcast_keys=2).collect()
+    assert small == large and len(small) == 4
+    assert incident_feed(src, CURSOR, limit=3, with_ties=True, until="2030-01-01").count() == 6
