@@ -52,20 +52,32 @@ def merge_versions(current: DataFrame, changes: DataFrame, key: str, columns: li
     return newest_per_key(base.unionByName(landed), key, order, columns)
 
 
-def late_arrivals(changes: DataFrame, key: str = "id") -> DataFrame:
+def late_arrivals(changes: DataFrame, key: str = "id", bucket: str = "day") -> DataFrame:
     """Versions that landed after a newer version of the same key.
 
     For each distinct (key, updated_at, landed_at) with an update time, the
     greatest update time among rows of the key that landed strictly earlier;
-    kept when it is strictly greater. Rows are first reduced to one per
-    (key, landed_at), then a running maximum over earlier landings is taken
-    per key with a window, which streams through a key's rows in landing
-    order and spills rather than holding them in memory.
+    kept when it is strictly greater. Rows are reduced to one per
+    (key, landed_at) first. A key's history is then split into landing
+    ``bucket``s (``date_trunc`` units): a window per (key, bucket) takes the
+    running maximum inside a bucket, and a window over the key's bucket
+    maxima carries the earlier buckets forward. A key with very many
+    versions is therefore spread over many tasks, and its second window
+    only sees one row per bucket.
     """
-    per_landing = changes.groupBy(key, "landed_at").agg(F.max("updated_at").alias("_landed_max"))
-    earlier = Window.partitionBy(key).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_landing.withColumn("newer_updated_at", F.max("_landed_max").over(earlier)).select(
-        key, "landed_at", "newer_updated_at"
+    per_landing = (
+        changes.groupBy(key, "landed_at")
+        .agg(F.max("updated_at").alias("_landed_max"))
+        .withColumn("_bucket", F.date_trunc(bucket, F.col("landed_at").cast("timestamp")))
+    )
+    inside = Window.partitionBy(key, "_bucket").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_max = per_landing.groupBy(key, "_bucket").agg(F.max("_landed_max").alias("_bucket_max"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = bucket_max.withColumn("_carried", F.max("_bucket_max").over(before)).select(key, "_bucket", "_carried")
+    prior = (
+        per_landing.withColumn("_inside", F.max("_landed_max").over(inside))
+        .join(carried, [key, "_bucket"], "inner")
+        .select(key, "landed_at", F.greatest("_inside", "_carried").alias("newer_updated_at"))
     )
     versions = changes.where(F.col("updated_at").isNotNull()).select(key, "updated_at", "landed_at").distinct()
     return (

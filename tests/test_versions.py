@@ -42,3 +42,28 @@ def test_landed_version_wins_a_tie_and_null_update_time_loses(spark):
     )
     got = {r["id"]: r["status"] for r in snapshot_merge(current, changes).collect()}
     assert got == {1: "landed", 2: "current", 3: "older-but-timed", 4: "new-report"}
+
+
+def test_late_arrivals_across_landing_days_match_brute_force(spark):
+    import random
+
+    from deltafeed.operators.versions import late_arrivals
+
+    rng = random.Random(11)
+    base = datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        rid = 1 if rng.random() < 0.5 else rng.randint(2, 6)
+        updated = None if rng.random() < 0.05 else base + timedelta(hours=rng.randint(0, 200))
+        landed = base + timedelta(hours=rng.randint(0, 300), minutes=rng.choice([0, 30]))
+        rows.append((rid, updated, landed))
+    df = spark.createDataFrame(rows, "id bigint, updated_at timestamp_ntz, landed_at timestamp_ntz")
+    got = {(r["id"], r["updated_at"], r["landed_at"]): r["newer_updated_at"] for r in late_arrivals(df).collect()}
+    expected = {}
+    for rid, updated, landed in set(rows):
+        if updated is None:
+            continue
+        newer = [u for r2, u, l2 in rows if r2 == rid and l2 < landed and u is not None and u > updated]
+        if newer:
+            expected[(rid, updated, landed)] = max(newer)
+    assert got == expected
