@@ -33,13 +33,22 @@ def value_counts(df: DataFrame, key: str, values: list[str], name: str, count: s
     )
 
 
-def restrict_to_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str) -> DataFrame:
+def key_range(keys: DataFrame, keys_col: str) -> tuple | None:
+    """(min, max) of a small key set, or None when it is empty."""
+    row = keys.agg(F.min(keys_col).alias("lo"), F.max(keys_col).alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
+
+
+def restrict_to_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str, bounds: tuple | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``keys``; ``keys`` must have a proven small size.
 
     The keys are broadcast, so the large side is filtered where it is read
-    and never shuffled for the filter.
+    and never shuffled for the filter. ``bounds`` (the keys' min and max)
+    adds a literal range that the Parquet scan can use to skip row groups.
     """
     small = keys.select(F.col(keys_col).alias(key)).distinct()
+    if bounds is not None:
+        df = df.where(F.col(key).between(F.lit(bounds[0]), F.lit(bounds[1])))
     return df.join(F.broadcast(small), key, "left_semi")
 
 

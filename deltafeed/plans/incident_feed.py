@@ -35,7 +35,7 @@ from deltafeed.functions.flags import cast_flags
 from deltafeed.functions.json import json_object
 from deltafeed.functions.time import as_cursor
 from deltafeed.operators.incremental import changed_since, count_at_most, oldest_first, page_boundary
-from deltafeed.operators.reshape import restrict_to_keys, value_counts
+from deltafeed.operators.reshape import key_range, restrict_to_keys, value_counts
 from deltafeed.presets import (
     DATA_CURSOR,
     FEED_COLUMNS,
@@ -113,7 +113,8 @@ def child_profiles(src: FeedSources, keys: DataFrame | None = None) -> tuple[Dat
         F.col("updated_at").alias(HIDDEN_SURVIVOR[1]),
     )
     if keys is not None:
-        nat, sta, sur = (restrict_to_keys(d, "case_id", keys, "id") for d in (nat, sta, sur))
+        bounds = key_range(keys, "id")
+        nat, sta, sur = (restrict_to_keys(d, "case_id", keys, "id", bounds) for d in (nat, sta, sur))
     natures = value_counts(nat, "case_id", [NATURE_ID], "nature_groups", sort=False)
     statuses = value_counts(sta, "case_id", [STATUS_ID], "status_groups")
     survivors = value_counts(sur, "case_id", SURVIVOR_COLUMNS + HIDDEN_SURVIVOR, "survivor_groups", count="d", sort=False)
@@ -199,7 +200,7 @@ def page_rows(
         return feed_groups(parents, src)
     page_reports = oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id")
     candidates = materialize_keys(page_reports)
-    return feed_groups(restrict_to_keys(parents, "id", candidates, "id"), src, candidates)
+    return feed_groups(restrict_to_keys(parents, "id", candidates, "id", key_range(candidates, "id")), src, candidates)
 
 
 def incident_feed(
@@ -247,7 +248,8 @@ def incident_feed_parent_grain(
     sta = src.statuses.select("case_id", STATUS_ID)
     sur = src.survivors.select("case_id", *SURVIVOR_COLUMNS)
     if keys is not None:
-        nat, sta, sur = (restrict_to_keys(d, "case_id", keys, "id") for d in (nat, sta, sur))
+        bounds = key_range(keys, "id")
+        nat, sta, sur = (restrict_to_keys(d, "case_id", keys, "id", bounds) for d in (nat, sta, sur))
     natures = value_counts(nat, "case_id", [NATURE_ID], "nature_groups").withColumnRenamed("case_id", "id")
     statuses = value_counts(sta, "case_id", [STATUS_ID], "status_groups").withColumnRenamed("case_id", "id")
     survivors = value_counts(sur, "case_id", SURVIVOR_COLUMNS, "survivor_groups", count="d", sort=False)

@@ -69,7 +69,8 @@ def test_plan_has_no_cartesian_or_python_nodes(spark, name):
 @pytest.mark.parametrize("name", ["changed_since", "incident_feed", "incident_feed_uncapped", "oldest_first_page"])
 def test_cursor_filter_reaches_the_report_scan(spark, name):
     text = plan_text(BATCH_JOBS[name](spark, sf_dir("sf0.01")))
-    assert "PushedFilters: [IsNotNull(updated_at), GreaterThan(updated_at,2021-01-01T00:00)" in text
+    pushed = [line for line in text.splitlines() if "FileScan parquet" in line and "PushedFilters" in line]
+    assert any("GreaterThan(updated_at,2021-01-01T00:00)" in line.split("PushedFilters")[1] for line in pushed)
 
 
 def test_capped_feed_filters_child_tables_with_a_broadcast_of_page_reports(spark):
@@ -82,3 +83,10 @@ def test_report_scan_reads_only_the_needed_columns(spark):
     text = plan_text(audits.run_flag_spelling_profile(spark, sf_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "type_of_non_gbv_related" not in scan and "client_safe" in scan
+
+
+def test_capped_feed_pushes_the_page_id_range_into_child_scans(spark):
+    text = plan_text(incident_feed.run_incident_feed(spark, sf_dir("sf0.01")))
+    child_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "case_id" in line]
+    assert len(child_scans) == 3
+    assert all("GreaterThanOrEqual(case_id," in line and "LessThanOrEqual(case_id," in line for line in child_scans)
