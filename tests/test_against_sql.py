@@ -6,55 +6,13 @@ import os
 
 import pytest
 
-from deltafeed.plans import audits, extracts, geography, incident_feed, metadata, publish, reference_sql, versions
-from deltafeed.streaming import cursor_stream, incident_stream
+from deltafeed.jobs import JOBS
+from deltafeed.plans import reference_sql, reference_sql_names, versions
 from tests.conftest import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
-JOBS = {
-    "incident_feed": incident_feed.run_incident_feed,
-    "incident_feed_uncapped": incident_feed.run_incident_feed_uncapped,
-    "incident_feed_consented": incident_feed.run_incident_feed_consented,
-    "incident_feed_backfill": incident_feed.run_incident_feed_backfill,
-    "incident_feed_parent_grain": incident_feed.run_incident_feed_parent_grain,
-    "incident_feed_json": incident_feed.run_incident_feed_json,
-    "metadata_bundle": metadata.run_metadata_bundle,
-    "project_by_spec": metadata.run_project_by_spec,
-    "group_to_grain": incident_feed.run_group_to_grain,
-    "left_join_attributes": incident_feed.run_left_join_attributes,
-    "left_join_fanout": incident_feed.run_left_join_fanout,
-    "changed_since": extracts.run_changed_since,
-    "oldest_first_page": extracts.run_oldest_first_page,
-    "oldest_first_page_with_ties": extracts.run_oldest_first_page_with_ties,
-    "project_allowlist": extracts.run_project_allowlist,
-    "yes_to_boolean": extracts.run_yes_to_boolean,
-    "compact_arrays": extracts.run_compact_arrays,
-    "collect_child_ids": extracts.run_collect_child_ids,
-    "source_table_scan": extracts.run_source_table_scan,
-    "feed_cursor": extracts.run_feed_cursor,
-    "capped_extract": geography.run_capped_extract,
-    "project_rename": geography.run_project_rename,
-    "nest_children": geography.run_nest_children,
-    "geography_feed": geography.run_geography_feed,
-    "dropped_subcounty_changes": geography.run_dropped_subcounty_changes,
-    "incremental_table_extract": metadata.run_incremental_table_extract,
-    "latest_incident_versions": versions.run_latest_incident_versions,
-    "incident_snapshot_merge": versions.run_incident_snapshot_merge,
-    "missed_child_edits": audits.run_missed_child_edits,
-    "page_tie_loss": audits.run_page_tie_loss,
-    "feed_lag": audits.run_feed_lag,
-    "never_sent_rows": audits.run_never_sent_rows,
-    "late_arriving_changes": audits.run_late_arriving_changes,
-    "dangling_lookup_ids": audits.run_dangling_lookup_ids,
-    "duplicate_link_rows": audits.run_duplicate_link_rows,
-    "flag_spelling_profile": audits.run_flag_spelling_profile,
-    "consent_exposure": audits.run_consent_exposure,
-    "orphan_child_rows": audits.run_orphan_child_rows,
-    "fanout_top_reports": audits.run_fanout_top_reports,
-    "publish_meta_feed": publish.run_publish_meta_feed,
-    "sync_cycle": publish.run_sync_cycle,
-    "cursor_stream": cursor_stream.run_cursor_stream,
-    "incident_stream": incident_stream.run_incident_stream,
-}
+# Every query whose expected result is stated as reference SQL beside its code.
+NAMES = reference_sql_names()
+
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -71,8 +29,12 @@ DETERMINED = {
 }
 
 
+def test_every_reference_statement_names_a_job():
+    assert set(NAMES) <= set(JOBS)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     sql = reference_sql(name).rstrip().rstrip(";")
