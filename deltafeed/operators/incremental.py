@@ -89,8 +89,10 @@ def top_k_per_group(
 def count_at_most(df: DataFrame, bound: int) -> int | None:
     """Row count of ``df`` when it is at most ``bound``, else None.
 
-    Each partition stops after ``bound + 1`` rows, so the check stays cheap
-    on large inputs; it proves a size bound before anything is broadcast.
+    A plain count: every partition counts its own rows and only those
+    partial counts meet in one task, so the check costs one pruned scan and
+    never funnels rows through a single partition. It proves a size bound
+    before anything is broadcast.
     """
-    n = df.limit(bound + 1).count()
+    n = df.count()
     return n if n <= bound else None
