@@ -15,6 +15,7 @@ JOBS = {
     "incident_feed_consented": incident_feed.run_incident_feed_consented,
     "incident_feed_backfill": incident_feed.run_incident_feed_backfill,
     "incident_feed_parent_grain": incident_feed.run_incident_feed_parent_grain,
+    "child_edit_feed": incident_feed.run_child_edit_feed,
     "incident_feed_json": incident_feed.run_incident_feed_json,
     "group_to_grain": incident_feed.run_group_to_grain,
     "left_join_attributes": incident_feed.run_left_join_attributes,

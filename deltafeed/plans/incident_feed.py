@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from deltafeed.functions.arrays import empty_ids, is_truthy_id, repeat_counts
 from deltafeed.functions.flags import cast_flags
 from deltafeed.functions.json import json_object
-from deltafeed.functions.time import as_cursor
+from deltafeed.functions.time import as_cursor, ntz_literal
 from deltafeed.operators.incremental import changed_since, count_at_most, oldest_first, page_boundary
 from deltafeed.operators.reshape import key_range, restrict_to_keys, value_counts
 from deltafeed.presets import (
@@ -233,6 +233,29 @@ def incident_feed(
     return finish(oldest_first(rows, limit, FEED_ORDER), extra)
 
 
+def child_edited_reports(src: FeedSources, cursor=DATA_CURSOR) -> DataFrame:
+    """Reports at or before ``cursor`` (or without an update time) with a child row changed after it.
+
+    The cursor-based feed never selects these reports, although the rows it
+    published for them are out of date.
+    """
+    edited = (
+        changed_since(src.natures, cursor).select("case_id")
+        .unionByName(changed_since(src.statuses, cursor).select("case_id"))
+        .unionByName(changed_since(src.survivors, cursor).select("case_id"))
+        .where(F.col("case_id").isNotNull())
+        .distinct()
+        .select(F.col("case_id").alias("id"))
+    )
+    stale = src.reports.where(F.col("updated_at").isNull() | (F.col("updated_at") <= ntz_literal(cursor)))
+    return stale.join(edited, "id", "left_semi")
+
+
+def child_edit_feed(src: FeedSources, cursor=DATA_CURSOR, max_broadcast_keys: int | None = None) -> DataFrame:
+    """The current feed rows of every report that only a child-row edit after ``cursor`` changed."""
+    return finish(feed_rows(child_edited_reports(src, cursor), src, max_broadcast_keys))
+
+
 def incident_feed_parent_grain(
     src: FeedSources, cursor=DATA_CURSOR, until=None, max_broadcast_keys: int | None = None
 ) -> DataFrame:
@@ -357,6 +380,10 @@ def run_incident_feed_backfill(spark: SparkSession, tables_dir: str, start="2022
     return incident_feed(FeedSources.from_tables(Tables(spark, tables_dir)), cursor=start, until=end, limit=None)
 
 
+def run_child_edit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return child_edit_feed(FeedSources.from_tables(Tables(spark, tables_dir)))
+
+
 def run_incident_feed_parent_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incident_feed_parent_grain(FeedSources.from_tables(Tables(spark, tables_dir)))
 
