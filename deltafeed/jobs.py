@@ -52,6 +52,7 @@ JOBS = {
     "orphan_child_rows": audits.run_orphan_child_rows,
     "fanout_top_reports": audits.run_fanout_top_reports,
     "json_envelopes": publish.run_json_envelopes,
+    "envelope_manifest": publish.run_envelope_manifest,
     "publish_data_feed": publish.run_publish_data_feed,
     "publish_meta_feed": publish.run_publish_meta_feed,
     "sync_cycle": publish.run_sync_cycle,
