@@ -179,6 +179,25 @@ def feed_rows(parents: DataFrame, src: FeedSources, max_broadcast_keys: int | No
     return feed_groups(parents, src, bounded_keys(parents, max_broadcast_keys))
 
 
+def _page_candidates(
+    src: FeedSources, cursor, limit: int, until, where: Column | None, max_broadcast_keys: int | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Changed reports and, when ``limit`` is within the broadcast bound, the ``limit`` oldest of
+    them as materialised (id, updated_at)."""
+    parents = changed_reports(src.reports, cursor, until, where)
+    bound = MAX_BROADCAST_KEYS if max_broadcast_keys is None else max_broadcast_keys
+    if limit > bound:
+        return parents, None
+    return parents, materialize_keys(oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]))
+
+
+def _rows_of(src: FeedSources, parents: DataFrame, candidates: DataFrame | None) -> DataFrame:
+    if candidates is None:
+        return feed_groups(parents, src)
+    keys = candidates.select("id")
+    return feed_groups(restrict_to_keys(parents, "id", keys, "id", key_range(keys, "id")), src, keys)
+
+
 def page_rows(
     src: FeedSources,
     cursor=DATA_CURSOR,
@@ -194,13 +213,7 @@ def page_rows(
     and restrict the child tables where they are read. A ``limit`` above the
     broadcast bound joins all changed reports through the shuffle instead.
     """
-    parents = changed_reports(src.reports, cursor, until, where)
-    bound = MAX_BROADCAST_KEYS if max_broadcast_keys is None else max_broadcast_keys
-    if limit > bound:
-        return feed_groups(parents, src)
-    page_reports = oldest_first(parents.select("id", "updated_at"), limit, ["updated_at", "id"]).select("id")
-    candidates = materialize_keys(page_reports)
-    return feed_groups(restrict_to_keys(parents, "id", candidates, "id", key_range(candidates, "id")), src, candidates)
+    return _rows_of(src, *_page_candidates(src, cursor, limit, until, where, max_broadcast_keys))
 
 
 def incident_feed(
@@ -220,14 +233,24 @@ def incident_feed(
     update time; ``until`` bounds update times from above; ``where`` filters
     reports before the cap (e.g. on consent); ``max_broadcast_keys`` bounds
     the report set that may be broadcast into the child scans.
+
+    A widened page reuses the page's own rows when every report at or before
+    the last update time is already among the page's candidate reports (the
+    last candidate is newer, or there are fewer candidates than ``limit``);
+    otherwise it is rebuilt for all reports up to that time.
     """
     if limit is None:
         parents = changed_reports(src.reports, cursor, until, where)
         return finish(feed_rows(parents, src, max_broadcast_keys), extra)
-    rows = page_rows(src, cursor, limit, until, where, max_broadcast_keys)
+    parents, candidates = _page_candidates(src, cursor, limit, until, where, max_broadcast_keys)
+    rows = _rows_of(src, parents, candidates)
     if with_ties:
         last = page_boundary(rows, limit, FEED_ORDER)
         if last is not None:
+            if candidates is not None:
+                seen = candidates.agg(F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("m")).first()
+                if seen["n"] < limit or seen["m"] > last:
+                    return finish(rows.where(F.col("updated_at") <= ntz_literal(last)), extra)
             bound = last if until is None else min(last, as_cursor(until))
             return incident_feed(src, cursor, None, False, bound, where, extra, max_broadcast_keys)
     return finish(oldest_first(rows, limit, FEED_ORDER), extra)

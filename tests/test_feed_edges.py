@@ -133,3 +133,21 @@ def test_large_page_uses_the_shuffle_path_with_the_same_rows(spark):
     large = incident_feed(src, CURSOR, limit=4, max_broadcast_keys=2).collect()
     assert small == large and len(small) == 4
     assert incident_feed(src, CURSOR, limit=3, with_ties=True, until="2030-01-01").count() == 6
+
+
+def test_tie_page_reuse_and_rebuild_give_the_same_rows(spark):
+    # Reports 1-3 at T0 (report 1 has two rows), 4 at T0+1h, 5-6 at T0+2h. Pages of 1 or 3 rows end
+    # inside the T0 tie with the last candidate at T0 (rebuilt); pages of 4 or 5 rows end before a
+    # newer candidate (reused); a page of 6 ends inside the T0+2h tie.
+    stamps = [T0, T0, T0, T0 + timedelta(hours=1), T0 + timedelta(hours=2), T0 + timedelta(hours=2)]
+    src = sources(spark, [report(i + 1, ts) for i, ts in enumerate(stamps)], [(1, 5), (1, 6)], [], [])
+    for limit, expected in [
+        (1, [1, 1, 2, 3]),
+        (3, [1, 1, 2, 3]),
+        (4, [1, 1, 2, 3]),
+        (5, [1, 1, 2, 3, 4]),
+        (6, [1, 1, 2, 3, 4, 5, 6]),
+    ]:
+        rebuilt = sorted(r.id for r in incident_feed(src, CURSOR, limit=limit, with_ties=True, max_broadcast_keys=0).collect())
+        reused = sorted(r.id for r in incident_feed(src, CURSOR, limit=limit, with_ties=True).collect())
+        assert rebuilt == reused == expected, limit
