@@ -51,7 +51,7 @@ from deltafeed.sources.tables import Tables
 # Survivor times: grouped on, never published.
 HIDDEN_SURVIVOR = ["survivor_created_at", "survivor_updated_at"]
 
-# Total order of feed rows for paging. The contract order is followed by the
+# Total order of feed rows for paging. The published order is followed by the
 # hidden survivor times, so rows that differ only in those still page
 # deterministically.
 FEED_ORDER = [
