@@ -113,3 +113,20 @@ def test_doubles_print_in_plain_decimal_notation(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(json_number(F.col("x"))).collect()]
     assert got == ["0.000159", "-0.000159", "36.0", "36.8219", "0.000015", "12345678.9", "0.0", "null"]
+
+
+def test_chunked_page_count_matches_page_ends(spark):
+    import random
+    from datetime import timedelta
+
+    from deltafeed.operators.paging import drain_page_count
+
+    rng = random.Random(3)
+    base = datetime(2024, 1, 1)
+    counts = [rng.randint(1, 6) for _ in range(80)]
+    hist = spark.createDataFrame(
+        [(base + timedelta(minutes=i), c) for i, c in enumerate(counts)], "updated_at timestamp_ntz, n bigint"
+    )
+    for cap, chunk in [(5, 7), (12, 9), (3, 100), (40, 11)]:
+        got = drain_page_count(hist, "updated_at", "n", datetime(2023, 1, 1), cap, chunk)
+        assert got == len(page_ends(counts, cap)), (cap, chunk)
