@@ -196,6 +196,13 @@ def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return signed.join(named, "digest").select("doc_id", "group_id")
 
 
+def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that have a near duplicate with a smaller doc_id in their group."""
+    groups = group_documents(spark, docs.select("doc_id", "text"))
+    others = groups.where("doc_id <> group_id").select(F.col("doc_id").alias("dropped_id"))
+    return docs.join(others.hint("shuffle_hash"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+
+
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The duplicate group of every row of ``documents``."""
     return group_documents(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))

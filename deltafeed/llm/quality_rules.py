@@ -146,6 +146,13 @@ def judge_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep; a doc_id that has any rejected row goes with all of its rows."""
+    verdicts = judge_documents(spark, docs.select("doc_id", "source", "text"))
+    rejected = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id"))
+    return docs.join(rejected.hint("shuffle_hash"), docs["doc_id"] == F.col("rejected_id"), "left_anti")
+
+
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every row of ``documents``."""
     return judge_documents(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -82,27 +82,43 @@ def cycled_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return sources.withColumn("weight", F.element_at(F.lit(list(weights)), place % len(weights) + 1).cast("double"))
 
 
-def mix(sizes: DataFrame, weighted: DataFrame, seed: int = 0, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """Decide how often each document is taken.
+def mixing_plan(spark: SparkSession, sizes: DataFrame, weighted: DataFrame, seed: int = 0, max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """One row per source (``mixed``) with its size, target, rate and cut-off.
 
     ``sizes`` has doc_id, source and size; ``weighted`` has source, source_size
-    and weight, one row per source. Returns doc_id, size, source_size, target,
-    ``taken`` words and ``copies``. Documents without words change nothing in
-    the mix and follow their source's rate. Documents without a source form
-    one source. Rows that repeat a doc_id share its draw. No rows give no rows.
+    and weight. A source without words keeps its documents once.
     """
     targets = source_targets(weighted, max_repeats).select(F.col("source").alias("mixed"), "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    targets = cut_offs(sizes, targets.withColumn("rate", rate), seed)
-    extra = (draw(F.col("doc_id"), seed) < F.col("cut_off")).cast("long")
-    return (
-        sizes.join(targets, F.col("source").eqNullSafe(F.col("mixed")))
-        .withColumn("copies", F.floor("rate").cast("long") + extra)
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
-    )
+    return staged(spark, cut_offs(sizes, targets.withColumn("rate", rate), seed), "mixing-plan")
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with their source's row of the plan and ``copies``, how often each is taken.
+
+    Documents without a source form one source. Rows that repeat a doc_id share
+    its draw. No rows give no rows.
+    """
+    extra = (draw(docs["doc_id"], seed) < F.col("cut_off")).cast("long")
+    return docs.join(plan, docs["source"].eqNullSafe(plan["mixed"])).withColumn("copies", F.floor("rate").cast("long") + extra)
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as it is taken; sources weigh 1, 2, 3 in turn by name."""
+    sizes = measure_sizes(spark, docs)
+    plan = mixing_plan(spark, sizes, staged(spark, cycled_weights(sizes), "mixing-weights"), seed)
+    plan = plan.select(*(F.col(c).alias(f"plan_{c}") for c in plan.columns))
+    extra = (draw(docs["doc_id"], seed) < F.col("plan_cut_off")).cast("int")
+    times = F.floor("plan_rate").cast("int") + extra
+    taken = docs.join(plan, docs["source"].eqNullSafe(F.col("plan_mixed")))
+    repeated = taken.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), times)).alias("copy"))
+    return repeated.drop("copy")
 
 
 def run_source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all ``documents``; sources weigh 1, 2, 3 in turn by name."""
+    """How many words the mix takes of each of the ``documents``; sources weigh 1, 2, 3 in turn by name."""
     sizes = measure_sizes(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    return mix(sizes, staged(spark, cycled_weights(sizes), "mixing-weights"))
+    plan = mixing_plan(spark, sizes, staged(spark, cycled_weights(sizes), "mixing-weights"))
+    return with_copies(sizes, plan).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+    )

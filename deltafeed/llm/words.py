@@ -69,7 +69,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def within(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set (or the sum of values) inside each text."""
-    sums = np.zeros(len(flags) + 1, np.int64)
+    sums = np.zeros(len(flags) + 1, float if flags.dtype.kind == "f" else np.int64)
     np.cumsum(flags, out=sums[1:])
     return np.diff(sums[offsets])
 
