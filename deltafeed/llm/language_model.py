@@ -1,7 +1,7 @@
 """A bigram language model, trained on documents and used to score others.
 
-Counts of words and word pairs are gathered by Spark and written as shards to
-the shared folder. Every shard has the words of one range of hashes and a trie
+Counts of words and then of word pairs are gathered by Spark and written as
+shards to the shared folder. Every shard has the words of one range of hashes and a trie
 of the pairs in another: its contexts, Elias-Fano pointers to each one's
 successors, the successors, and the smoothed probability of each in one byte.
 Scoring tasks map these files into memory and look a pair up by searching its
@@ -31,13 +31,16 @@ PRIOR = 5.0
 ADDED = 0.1
 
 # Bytes of text whose counts go into one shard, and tokens counted at once in a task.
-SHARD_BYTES = 20 << 20
+SHARD_BYTES = 10 << 20
 COUNT_TOKENS = 1 << 21
 
+# Words are told apart by the upper 48 bits of their hashes.
+WORD_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+
 # Probabilities are stored as steps of this many decimal places.
 STEP = 1 / 24
 
-BEGIN, END = np.uint64(1), np.uint64(2)
+BEGIN, END = np.uint64(1 << 16), np.uint64(2 << 16)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -46,7 +49,7 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """Each token with the token before it, and where each text's tokens begin (with one more entry for the end)."""
     data = LOWER[data]
     starts, ends, firsts = word_spans(data, offsets)
-    tokens = np.insert(span_hashes(data, starts, ends), firsts[1:], END)
+    tokens = np.insert(span_hashes(data, starts, ends) & WORD_BITS, firsts[1:], END)
     firsts = firsts + np.arange(len(firsts))
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
@@ -63,29 +66,31 @@ def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first index and the number of each distinct key, in order of the keys."""
-    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-    return first, counts
+def _packed(words: np.ndarray) -> bytes:
+    return np.ascontiguousarray(words.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(b"".join(part.as_buffer() for part in parts), np.uint8).reshape(-1, 6)
+    words = np.zeros((len(data), 8), np.uint8)
+    words[:, 2:] = data
+    return words.view(np.uint64).ravel()
 
 
-def count_tokens(docs: DataFrame, shards: int) -> DataFrame:
-    """Counts of words and pairs by shard, as packed arrays: each task adds up what it can before it sends."""
+def gather_counts(docs: DataFrame, shards: int, pairs: bool) -> DataFrame:
+    """Counts of words, or of pairs, by shard and as packed arrays; each task adds up what it can before it sends."""
 
     def packed(before, tokens):
-        words, word_counts = _counted(tokens)
-        hashes = pair_hashes(before, tokens)
-        pairs, pair_counts = _counted(hashes)
-        word_bounds = np.searchsorted(shard_of(tokens[words], shards), np.arange(shards + 1))
-        pair_bounds = np.searchsorted(shard_of(hashes[pairs], shards), np.arange(shards + 1))
+        hashes = pair_hashes(before, tokens) if pairs else tokens
+        hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        bounds = np.searchsorted(shard_of(hashes, shards), np.arange(shards + 1))
         rows = []
-        for shard in range(shards):
-            w = slice(word_bounds[shard], word_bounds[shard + 1])
-            p = slice(pair_bounds[shard], pair_bounds[shard + 1])
-            columns = (tokens[words[w]], word_counts[w].astype("u4"), before[pairs[p]], tokens[pairs[p]], pair_counts[p].astype("u4"))
-            rows.append((shard, *(c.tobytes() for c in columns)))
-        kinds = [pa.int64(), *[pa.binary()] * 5]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=COUNTED)
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[shard], bounds[shard + 1])
+            firsts = _packed(before[first[part]]) if pairs else b""
+            rows.append((shard, firsts, _packed(tokens[first[part]]), counts[part].astype("u4").tobytes()))
+        kinds = [pa.int64(), *[pa.binary()] * 3]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "firsts", "seconds", "counts"])
 
     def run(batches):
         parts, held = [], 0
@@ -100,10 +105,7 @@ def count_tokens(docs: DataFrame, shards: int) -> DataFrame:
         if held:
             yield packed(*(np.concatenate(c) for c in zip(*parts)))
 
-    return docs.select("text").mapInArrow(run, "shard bigint, words binary, word_counts binary, firsts binary, seconds binary, pair_counts binary")
-
-
-COUNTED = ["shard", "words", "word_counts", "firsts", "seconds", "pair_counts"]
+    return docs.select("text").mapInArrow(run, "shard bigint, firsts binary, seconds binary, counts binary")
 
 
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
@@ -119,9 +121,11 @@ def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 
 
 @lru_cache(maxsize=4096)
-def _load(folder: str, name: str) -> dict[str, np.ndarray]:
-    """The arrays of a file, mapped into memory where the folder is mounted."""
+def _load(folder: str, name: str) -> dict[str, np.ndarray] | None:
+    """The arrays of a file, mapped into memory where the folder is mounted; None if nothing was written there."""
     where, path = fs.FileSystem.from_uri(folder)
+    if where.get_file_info(f"{path}/{name}").type == fs.FileType.NotFound:
+        return None
     local = isinstance(where, fs.LocalFileSystem)
     source = pa.memory_map(f"{path}/{name}") if local else where.open_input_file(f"{path}/{name}")
     batch = pa.ipc.open_file(source).get_batch(0)
@@ -172,9 +176,17 @@ class Model:
         bounds = np.searchsorted(shard_of(words, self.shards), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(bounds)):
             arrays = _load(self.folder, f"words-{shard}")
+            if arrays is None:
+                continue
             part = slice(bounds[shard], bounds[shard + 1])
             at = _find_hashes(_part(arrays, "words"), within_shard(words[part], self.shards))
-            counts[part] = np.where(at >= 0, arrays["counts"][at], 0) if len(arrays["counts"]) else 0
+            counts[part] = np.where(at >= 0, arrays["counts"][at], 0)
+        return counts
+
+    def context_counts(self, words: np.ndarray) -> np.ndarray:
+        """How often each word (sorted) is followed by another; texts begin as often as they end."""
+        counts = self.counts(words)
+        counts[words == BEGIN] = self.counts(np.array([END]))[0]
         return counts
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -186,10 +198,12 @@ class Model:
         bounds = np.searchsorted(shard_of(hashes, self.shards), np.arange(self.shards + 1))
         for shard in np.flatnonzero(np.diff(bounds)):
             arrays = _load(self.folder, f"pairs-{shard}")
+            if arrays is None:
+                continue
             part = slice(bounds[shard], bounds[shard + 1])
             context = _find_hashes(_part(arrays, "contexts"), before[part])
             at = elias_fano.find(_part(arrays, "successors"), context, tokens[part] >> np.uint64(32))
-            steps[part] = np.where(at >= 0, arrays["steps"][at].astype(np.int64), -1) if len(arrays["steps"]) else -1
+            steps[part] = np.where(at >= 0, arrays["steps"][at].astype(np.int64), -1)
         return steps
 
 
@@ -201,48 +215,38 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
     folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
     folder = folder.replace("file:/", "file:///", 1) if not folder.startswith("file://") else folder
 
-    def add_up(counted: pa.Table) -> pa.Table:
-        shard = counted.column("shard")[0].as_py()
-
-        def joined(name, kind):
-            return np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in counted.column(name)])
+    def counts_of(gathered):
+        return np.frombuffer(b"".join(part.as_buffer() for part in gathered.column("counts")), "u4").astype(np.int64)
 
-        words, word_counts = joined("words", np.uint64), joined("word_counts", "u4").astype(np.int64)
-        words = within_shard(words, shards)
-        first, word_counts = _sums(words, word_counts)
+    def write_words(gathered: pa.Table) -> pa.Table:
+        shard = gathered.column("shard")[0].as_py()
+        words = within_shard(_unpacked(gathered.column("seconds")), shards)
+        first, counts = _sums(words, counts_of(gathered))
         encoded = _encode_hashes(words[first])
-        _save(folder, f"words-{shard}", {**{f"words_{k}": v for k, v in encoded.items()}, "counts": word_counts})
-        firsts, seconds = joined("firsts", np.uint64), joined("seconds", np.uint64)
-        first, pair_counts = _sums(pair_hashes(firsts, seconds), joined("pair_counts", "u4").astype(np.int64))
-        firsts, seconds = firsts[first], seconds[first]
-        order = np.lexsort((seconds, firsts))
-        _save(folder, f"counts-{shard}", {"firsts": firsts[order], "seconds": seconds[order], "counts": pair_counts[order]})
-        return pa.table({"shard": [shard], "tokens": [int(word_counts.sum())], "words": [len(word_counts)]})
-
-    made = count_tokens(docs, shards).groupBy("shard").applyInArrow(add_up, "shard bigint, tokens bigint, words bigint")
-    tokens, distinct = made.agg(F.sum("tokens"), F.sum("words")).first()
-    model = Model(folder, shards if tokens else 0, tokens or 0, distinct or 0)
+        _save(folder, f"words-{shard}", {**{f"words_{k}": v for k, v in encoded.items()}, "counts": counts})
+        return pa.table({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
-    def smooth(batches):
-        for batch in batches:
-            for shard in batch.column(0).to_pylist():
-                arrays = _load(folder, f"counts-{shard}")
-                firsts, seconds = arrays["firsts"], arrays["seconds"]
-                contexts, context = np.unique(firsts, return_inverse=True)
-                totals = model.counts(contexts)
-                # Every text begins once and ends once.
-                totals[contexts == BEGIN] = model.counts(np.array([END]))[0]
-                words, word = np.unique(seconds, return_inverse=True)
-                own = model.word_probability(model.counts(words))[word]
-                probability = (arrays["counts"] + PRIOR * own) / (totals[context] + PRIOR)
-                successors = elias_fano.encode(context, seconds >> np.uint64(32), len(contexts))
-                parts = {"contexts": _encode_hashes(contexts), "successors": successors}
-                levels = {f"{name}_{k}": v for name, part in parts.items() for k, v in part.items()}
-                levels["steps"] = np.minimum(np.rint(-np.log10(probability) / STEP), 255).astype(np.uint8)
-                _save(folder, f"pairs-{shard}", levels)
-            yield batch
-
-    spark.range(0, model.shards, 1, max(1, model.shards)).mapInArrow(smooth, "id bigint").count()
+    made = gather_counts(docs, shards, pairs=False).groupBy("shard").applyInArrow(write_words, "tokens bigint, words bigint")
+    tokens, distinct = made.agg(F.sum("tokens"), F.sum("words")).first()
+    model = Model(folder, shards, tokens or 0, distinct or 0)
+
+    def write_pairs(gathered: pa.Table) -> pa.Table:
+        shard = gathered.column("shard")[0].as_py()
+        firsts, seconds = _unpacked(gathered.column("firsts")), _unpacked(gathered.column("seconds"))
+        first, counts = _sums(pair_hashes(firsts, seconds), counts_of(gathered))
+        order = np.lexsort((seconds[first], firsts[first]))
+        firsts, seconds, counts = firsts[first[order]], seconds[first[order]], counts[order]
+        contexts, context = np.unique(firsts, return_inverse=True)
+        words, word = np.unique(seconds, return_inverse=True)
+        own = model.word_probability(model.counts(words))[word]
+        probability = (counts + PRIOR * own) / (model.context_counts(contexts)[context] + PRIOR)
+        parts = {"contexts": _encode_hashes(contexts), "successors": elias_fano.encode(context, seconds >> np.uint64(32), len(contexts))}
+        levels = {f"{name}_{k}": v for name, part in parts.items() for k, v in part.items()}
+        levels["steps"] = np.minimum(np.rint(-np.log10(probability) / STEP), 255).astype(np.uint8)
+        _save(folder, f"pairs-{shard}", levels)
+        return pa.table({"pairs": [len(counts)]})
+
+    gather_counts(docs, shards, pairs=True).groupBy("shard").applyInArrow(write_pairs, "pairs bigint").agg(F.sum("pairs")).first()
     return model
 
 
@@ -263,9 +267,7 @@ def score_texts(docs: DataFrame, keys: dict[str, Column], model: Model) -> DataF
         new = steps < 0
         totals = np.zeros(len(tokens))
         contexts, context = np.unique(before[new], return_inverse=True)
-        seen = model.counts(contexts)
-        seen[contexts == BEGIN] = model.counts(np.array([END]))[0]
-        totals[new] = seen[context]
+        totals[new] = model.context_counts(contexts)[context]
         logs = np.where(new, np.log10(PRIOR * own / (totals + PRIOR)), -steps * STEP)
         return {
             "n_tokens": np.diff(firsts), "n_known": np.add.reduceat((counts > 0).astype(np.int64), firsts[:-1]),
@@ -275,7 +277,7 @@ def score_texts(docs: DataFrame, keys: dict[str, Column], model: Model) -> DataF
     def run(batches):
         for batch in batches:
             data, offsets = joined_bytes(batch.column(len(names)))
-            for lo, hi in chunks(offsets, 8 << 20):
+            for lo, hi in chunks(offsets, 4 << 20):
                 part = score(*token_hashes(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]))
                 kept = [c.slice(lo, hi - lo) for c in batch.columns[: len(names)]]
                 yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, part.values())], names=[*names, *part])
