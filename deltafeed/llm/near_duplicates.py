@@ -12,10 +12,10 @@ their weighted Jaccard similarity, and points that come too late to matter are
 never made.
 
 Bands of the signature put texts that may be alike into buckets. In each
-bucket, all texts are compared with a few of them (its hubs), shingle by
-shingle. Buckets whose other texts are then still in different groups get more
-hubs, until no pair of a bucket is left that could join two groups. So no
-bucket is expanded into all pairs, and no link between groups is missed.
+bucket, all texts are compared with its first and its last one (its hubs),
+shingle by shingle, unless they are already connected. So the work grows with
+the number of texts, however large a bucket is. Two texts that are alike share
+about eight buckets, and their group is found if a hub of any of them links them.
 """
 
 from __future__ import annotations
@@ -144,38 +144,32 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sent.mapInArrow(run, "hub bigint, member bigint")
 
 
+def in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are not yet connected."""
+    for side in ("hub", "member"):
+        found = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+        pairs = pairs.join(found, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
+    return pairs.where("hub_group <> member_group").select("hub", "member")
+
+
 def link_texts(spark: SparkSession, texts: DataFrame, signed: DataFrame) -> DataFrame:
-    """Components of near-duplicate texts, given each text's ``doc_id`` and ``bands``."""
+    """Components of near-duplicate texts, given each text's ``doc_id`` and ``bands``.
+
+    Every text is compared with the least hub of all its buckets first. Large
+    groups are then connected, and its other hubs matter only if they lie in
+    another group.
+    """
     entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    links, slots = None, 1
-    while True:
-        # A hub is the first text of each slot of its bucket.
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(slots)), F.lit(slots))
-        hubs = entries.groupBy("bucket", slot.alias("slot")).agg(F.min("doc_id").alias("hub"))
-        if links is None:
-            shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-            entries = staged(spark, entries.join(shared, "bucket"), "near-duplicate-buckets")
-            found = entries.select("hub", F.col("doc_id").alias("member"))
-            others = entries.where("doc_id <> hub").select("doc_id", "bucket")
-        else:
-            found = entries.join(hubs.drop("slot"), "bucket").select("hub", F.col("doc_id").alias("member"), "component")
-            of_hub = entries.select(F.col("doc_id").alias("hub"), F.col("component").alias("of_hub")).distinct()
-            found = found.join(of_hub, "hub").where("component <> of_hub").select("hub", "member")
-            others = entries.join(hubs.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-            others = others.select("doc_id", "bucket")
-        pairs = staged(spark, found.where("hub <> member").distinct(), "near-duplicate-pairs")
-        linked = staged(spark, compare(pairs, texts).select(F.col("hub").alias("a"), F.col("member").alias("b")), "near-duplicate-links")
-        links = linked if links is None else links.unionByName(linked)
-        groups = components(spark, links)
-        # Pairs of a bucket that are still to be compared matter only if they lie in different groups.
-        others = others.join(groups, others["doc_id"] == groups["node"], "left").select(
-            "doc_id", "bucket", F.coalesce("component", "doc_id").alias("component")
-        )
-        split = others.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        entries = staged(spark, others.join(split, "bucket", "left_semi"), "near-duplicate-buckets")
-        if entries.isEmpty():
-            return groups
-        slots *= 4
+    hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    found = entries.join(hubs, "bucket").select(F.col("doc_id").alias("member"), F.explode(F.array("least", "most")).alias("hub"))
+    pairs = staged(spark, found.where("hub <> member").distinct(), "near-duplicate-pairs")
+    nearest = pairs.groupBy("member").agg(F.min("hub").alias("hub")).where("hub < member").select("hub", "member")
+    links = staged(spark, compare(nearest, texts), "near-duplicate-links")
+    groups = components(spark, links.toDF("a", "b"))
+    others = in_different_groups(pairs.join(nearest, ["hub", "member"], "left_anti"), groups)
+    one_way = others.select(F.least("hub", "member").alias("hub"), F.greatest("hub", "member").alias("member")).distinct()
+    more = staged(spark, compare(one_way, texts), "near-duplicate-links")
+    return groups if more.isEmpty() else components(spark, links.unionByName(more).toDF("a", "b"))
 
 
 def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
