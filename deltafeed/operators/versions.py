@@ -1,6 +1,7 @@
 """Versions of a keyed row: newest per key, upserts, and late arrivals.
 
-Newest means greatest update time with NULL lowest, then the later landing.
+Newest means greatest update time with NULL lowest, then the later landing,
+then the greater row, so that the choice never depends on the input's order.
 Picking the newest is one aggregation per key with ``max_by``; its partial
 aggregation runs map-side, so a key with very many versions is reduced
 before the shuffle instead of being sorted in one task.
@@ -22,7 +23,7 @@ def version_order(updated_at: str = "updated_at", *later: str | Column) -> Colum
 
 def newest_per_key(df: DataFrame, key: str, order: Column, columns: list[str]) -> DataFrame:
     """One row per ``key``: ``columns`` of the row with the greatest ``order``."""
-    return df.groupBy(key).agg(F.max_by(F.struct(*columns), order).alias("_v")).select("_v.*")
+    return df.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(order, F.struct(*columns))).alias("_v")).select("_v.*")
 
 
 def latest_versions(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -35,7 +36,7 @@ def latest_versions(changes: DataFrame, key: str, columns: list[str]) -> DataFra
     order = version_order("updated_at", "landed_at")
     return (
         distinct.groupBy(key)
-        .agg(F.max_by(F.struct(*columns), order).alias("_v"), F.count(F.lit(1)).cast("int").alias("versions"))
+        .agg(F.max_by(F.struct(*columns), F.struct(order, F.struct(*columns))).alias("_v"), F.count(F.lit(1)).cast("int").alias("versions"))
         .select("_v.*", "versions")
     )
 

@@ -67,3 +67,12 @@ class Tables:
 
     def __contains__(self, name: str) -> bool:
         return name in self._frames or self.exists(name)
+
+
+def stream_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """The folder and file-name pattern under which a file stream finds a landed table, be it one file or a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    landed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if landed.getFileStatus(path).isDirectory():
+        return path.toString(), "*.parquet"
+    return folder, f"{table}.parquet"

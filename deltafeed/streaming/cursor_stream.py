@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deltafeed.operators.cursors import latest_per_source, with_defaults
 from deltafeed.schemas import SCHEMAS
 from deltafeed.session import run_dir
+from deltafeed.sources.tables import stream_files
 
 
 def read_receipt_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def cursor_stream(receipts: DataFrame, target: str, checkpoint: str):
 
 def run_cursor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "cursor_stream")
-    receipts = read_receipt_stream(spark, tables_dir, "sync_receipts.parquet")
+    receipts = read_receipt_stream(spark, *stream_files(spark, tables_dir, "sync_receipts"))
     query = cursor_stream(receipts, f"{out}/cursors", f"{out}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{out}/cursors")

@@ -16,7 +16,7 @@ from deltafeed.plans.incident_feed import FeedSources, feed_rows, finish
 from deltafeed.plans.publish import publish_data
 from deltafeed.presets import INCIDENT_CAP, SOURCE_NAME
 from deltafeed.session import run_dir
-from deltafeed.sources.tables import Tables
+from deltafeed.sources.tables import Tables, stream_files
 from deltafeed.streaming.incident_stream import newest_versions, read_change_stream
 
 
@@ -50,6 +50,6 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 def run_incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "incremental_stream")
     src = FeedSources.from_tables(Tables(spark, tables_dir))
-    changes = read_change_stream(spark, tables_dir, "incident_report_changes.parquet")
+    changes = read_change_stream(spark, *stream_files(spark, tables_dir, "incident_report_changes"))
     feed_stream(changes, src, f"{out}/envelopes", f"{out}/deliveries", f"{out}/checkpoint").awaitTermination()
     return read_published(spark, f"{out}/envelopes")

@@ -26,7 +26,7 @@ from deltafeed.presets import FEED_COLUMNS, REPORT_COLUMNS
 from deltafeed.schemas import SCHEMAS
 from deltafeed.session import ensure_checkpoint_dir, run_dir
 from deltafeed.sources.sinks import path_exists
-from deltafeed.sources.tables import Tables
+from deltafeed.sources.tables import Tables, stream_files
 
 TARGET_COLUMNS = FEED_COLUMNS + ["landed_at"]
 
@@ -111,7 +111,7 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
 def run_incident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "incident_stream")
     src = FeedSources.from_tables(Tables(spark, tables_dir))
-    changes = read_change_stream(spark, tables_dir, "incident_report_changes.parquet")
+    changes = read_change_stream(spark, *stream_files(spark, tables_dir, "incident_report_changes"))
     query = incident_stream(changes, src, f"{out}/target", f"{out}/checkpoint")
     query.awaitTermination()
     return read_target(spark, f"{out}/target")

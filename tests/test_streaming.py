@@ -136,3 +136,10 @@ def test_feed_stream_publishes_each_batch_once(spark, scratch):
     assert got == expected
     receipts = spark.read.parquet(log).collect()
     assert len(receipts) == 2 and sum(r["row_count"] for r in receipts) == sum(got.values())
+
+
+def test_a_table_streams_the_same_from_one_file_and_from_a_folder(spark, scratch):
+    receipts = spark.read.parquet(f"{sf_dir('sf0.001')}/sync_receipts.parquet")
+    receipts.repartition(3).write.parquet(f"{scratch}/sync_receipts.parquet")
+    one, many = (spark_rows(run_cursor_stream(spark, folder)) for folder in (sf_dir("sf0.001"), scratch))
+    assert_same_rows(many, one)
