@@ -13,7 +13,7 @@ from deltafeed.operators.cursors import feed_cursors
 from deltafeed.plans.incident_feed import FeedSources
 from deltafeed.schemas import SCHEMAS
 from deltafeed.sources.tables import Tables
-from deltafeed.streaming.cursor_stream import cursor_stream, read_receipt_stream
+from deltafeed.streaming.cursor_stream import cursor_stream, read_receipt_stream, run_cursor_stream
 from deltafeed.streaming.incident_stream import incident_stream, read_change_stream, read_target
 from tests.builders import frame, report
 from tests.conftest import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
