@@ -11,13 +11,15 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deltafeed.llm import chat_format, fingerprints, language_model, near_duplicates, quality_rules
-from deltafeed.llm import source_mixing, toxicity, weak_labels, web_archive, window_packing
+from deltafeed.llm import source_mixing, tokens, toxicity, weak_labels, web_archive, window_packing
 from deltafeed.llm.components import components
+from deltafeed.llm.words import joined_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYLLABLES = "ka lo mi ren tu sa vor ne pli do ga hu".split()
@@ -199,3 +201,12 @@ def test_weak_labels_drop_junk_and_keep_prose(spark, empty):
     kept = {r["doc_id"] for r in weak_labels.keep_good_documents(spark, docs).collect()}
     assert kept == {k for k in range(400) if k % 5}
     assert weak_labels.keep_good_documents(spark, empty.select("doc_id", "text")).count() == 0
+
+
+def test_remembered_token_ids_equal_plain_encoding(monkeypatch):
+    tokenizer, _ = tokens.load(TOKENIZER)
+    monkeypatch.setattr(tokens, "MAX_KNOWN_RUNS", 3)
+    for texts in (["", " ", "a b  c", "x\n\ny "], ["a b", None, "é\xa0 b"], [""], ["a b c d e f"], ["c d"]):
+        ids, firsts = tokens.encode(TOKENIZER, *joined_bytes(pa.array(texts, pa.string())))
+        found = [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
