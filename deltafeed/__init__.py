@@ -3,7 +3,7 @@
 The library picks out the rows of landed source tables that changed since a
 cursor, joins case reports to their child tables, rolls child ids up into
 arrays, nests hierarchies, normalises yes/no flags, extracts lookup tables
-from one declarative column spec, and publishes the results as bounded JSON
+with declared columns, and publishes the results as bounded JSON
 envelopes, as batch jobs or through Structured Streaming.
 
 Every function takes and returns DataFrames; nothing passes rows through the

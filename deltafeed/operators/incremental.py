@@ -29,14 +29,13 @@ def _order(columns: list[str | Column]) -> list[Column]:
 
 
 def oldest_first(df: DataFrame, limit: int | None, order: list[str | Column]) -> DataFrame:
-    """The first ``limit`` rows in ``order`` (all rows when ``limit`` is None).
+    """The first ``limit`` rows in ``order`` (all rows, unsorted, when ``limit`` is None).
 
     Spark plans this as a TakeOrderedAndProject: each partition keeps its own
     top ``limit`` rows and a single task merges those, so the work is bounded
     by partitions times ``limit`` whatever the table size.
     """
-    ordered = df.orderBy(*_order(order))
-    return ordered if limit is None else ordered.limit(limit)
+    return df if limit is None else df.orderBy(*_order(order)).limit(limit)
 
 
 def page_boundary(df: DataFrame, limit: int, order: list[str | Column], ts: str = "updated_at") -> datetime | None:

@@ -1,4 +1,4 @@
-"""Fixed values of the case-report feeds: column lists, flags, cursors, caps and table specs.
+"""Fixed values of the case-report feeds: column lists, flags, cursors and caps.
 
 These values define the receiver's formats, so they must stay exactly as written.
 """
@@ -74,60 +74,64 @@ FEED_COLUMNS = REPORT_COLUMNS + SURVIVOR_COLUMNS + [NATURE_ID, "nature_of_violen
 SUBCOUNTY_COLUMNS = ["id", "name", "county_id", "latitude", "longitude", "created_at", "updated_at"]
 COUNTY_COLUMNS = ["id", "name", "latitude", "longitude", "created_at", "updated_at"]
 
-# Columns every lookup table exports unless its spec changes them.
+# Columns that most lookup tables export.
 LOOKUP_BASE_COLUMNS = ["id", "name", "created_at", "updated_at"]
 
-# Per-table column changes of the metadata feed, in publishing order: "-x" removes
-# column x from the base columns, any other entry appends a column.
-LOOKUP_SPECS = {
-    "actions_to_safeguard_clients": [],
-    "age_brackets": ["-name", "min", "max"],
-    "crisis_related_survivor_statuses": [],
-    "displacement_statuses": [],
-    "domestic_relations": [],
-    "case_categories": [],
-    "case_sub_categories": ["-name", "sub_category_name", "case_category_id"],
-    "gbvrc_contacts": ["-name", "gbv_name", "phone_number_1", "phone_number_2", "email_address"],
-    "gbv_crises": [],
-    "gbv_crisis_abductions": [],
-    "gbv_locations": [],
-    "gb_crises": [],
+# Exported columns of the lookup tables that differ.
+SPECIAL_LOOKUP_COLUMNS = {
+    "age_brackets": ["id", "created_at", "updated_at", "min", "max"],
+    "case_sub_categories": ["id", "created_at", "updated_at", "sub_category_name", "case_category_id"],
+    "gbvrc_contacts": [
+        "id", "created_at", "updated_at", "gbv_name", "phone_number_1", "phone_number_2", "email_address",
+    ],
     "health_centers_contacts": [
-        "-name",
-        "center_name",
-        "county_id",
-        "phone_number_1",
-        "phone_number_2",
-        "email_address",
+        "id", "created_at", "updated_at", "center_name", "county_id", "phone_number_1", "phone_number_2", "email_address",
     ],
-    "health_states": [],
-    "impacts_of_violences": [],
-    "incident_details_statuses": [],
-    "medical_facilities": [],
-    "medical_service_referrals": [],
-    "perpetrator_statuses": [],
-    "perptrator_occupations": [],
-    "places_of_incidents": [],
-    "political_events": [],
-    "psychosocial_facilities": [],
-    "psychosocial_referrals": [],
-    "referrals": [],
-    "referral_types": [],
-    "roles_of_gbv_perpetrators": [],
-    "safe_house_referrals": [],
-    "security_service_referrals": [],
-    "survivors_of_gbv_crises": [],
-    "survivor_emotional_states_ends": [],
-    "survivor_emotional_states_starts": [],
-    "survivor_statuses": [],
-    "vulnerabilities": [],
 }
 
+# All lookup tables of the metadata feed, in publishing order.
+LOOKUP_TABLES = [
+    "actions_to_safeguard_clients",
+    "age_brackets",
+    "crisis_related_survivor_statuses",
+    "displacement_statuses",
+    "domestic_relations",
+    "case_categories",
+    "case_sub_categories",
+    "gbvrc_contacts",
+    "gbv_crises",
+    "gbv_crisis_abductions",
+    "gbv_locations",
+    "gb_crises",
+    "health_centers_contacts",
+    "health_states",
+    "impacts_of_violences",
+    "incident_details_statuses",
+    "medical_facilities",
+    "medical_service_referrals",
+    "perpetrator_statuses",
+    "perptrator_occupations",
+    "places_of_incidents",
+    "political_events",
+    "psychosocial_facilities",
+    "psychosocial_referrals",
+    "referrals",
+    "referral_types",
+    "roles_of_gbv_perpetrators",
+    "safe_house_referrals",
+    "security_service_referrals",
+    "survivors_of_gbv_crises",
+    "survivor_emotional_states_ends",
+    "survivor_emotional_states_starts",
+    "survivor_statuses",
+    "vulnerabilities",
+]
+
 # Lookup tables that export only the base columns; they are landed together in lookup_entries.
-PLAIN_LOOKUPS = [name for name, changes in LOOKUP_SPECS.items() if not changes]
+PLAIN_LOOKUPS = [name for name in LOOKUP_TABLES if name not in SPECIAL_LOOKUP_COLUMNS]
 
 # Lookup tables with their own columns, each landed as its own table.
-SPECIAL_LOOKUPS = [name for name, changes in LOOKUP_SPECS.items() if changes]
+SPECIAL_LOOKUPS = list(SPECIAL_LOOKUP_COLUMNS)
 
 # Report and survivor columns that refer to lookup rows: (table, column, target table).
 LOOKUP_REFERENCES = [

@@ -1,4 +1,4 @@
-"""Column functions and small helpers: flags, specs, cursors, page boundaries."""
+"""Column functions and small helpers: flags, cursors, page boundaries."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from deltafeed.functions.arrays import compact, repeat_counts
 from deltafeed.functions.flags import yes_flag
 from deltafeed.functions.json import json_object
 from deltafeed.functions.time import as_cursor
-from deltafeed.operators.columns import resolve_spec
 from deltafeed.operators.paging import complete_page_ends, page_ends, page_fold
 
 
@@ -24,13 +23,6 @@ def test_yes_flag_is_exact_and_never_null(spark):
     assert got == [True, False, False, False, False, False, False, False, False]
 
 
-def test_spec_removes_first_match_ignores_unknown_and_appends():
-    base = ["id", "name", "created_at", "updated_at"]
-    assert resolve_spec(base, ["-name", "min", "-absent", "max"]) == ["id", "created_at", "updated_at", "min", "max"]
-    assert resolve_spec(base, []) == base
-    assert resolve_spec(base, ["id", "extra"]) == base + ["extra"]
-
-
 def test_cursor_parsing_keeps_microseconds_and_rejects_junk():
     assert as_cursor("2024-01-01T01:02:03.456789Z") == datetime(2024, 1, 1, 1, 2, 3, 456789)
     assert as_cursor("2021-01-01") == datetime(2021, 1, 1)
