@@ -11,11 +11,11 @@ point that falls on it. Two texts agree in a place with a probability equal to
 their weighted Jaccard similarity, and points that come too late to matter are
 never made.
 
-Bands of the signature put texts that may be alike into buckets. In each
-bucket, all texts are compared with its first and its last one (its hubs),
-shingle by shingle, unless they are already connected. So the work grows with
-the number of texts, however large a bucket is. Two texts that are alike share
-about eight buckets, and their group is found if a hub of any of them links them.
+Bands of the signature put texts that may be alike into buckets. Each text is
+first compared, shingle by shingle, with the first text (the hub) of one of its
+buckets, which connects most of a large group at little cost. In buckets whose
+texts are then still in different groups, all pairs from different groups are
+compared. So every two texts that share a bucket are compared or connected.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ BAND_PLACES = 5
 # A hub with more texts to compare is sent to several tasks, each with about this many.
 TEXTS_PER_TASK = 500
 
+# The texts of a larger bucket are dealt into tiles of about this many bytes; a task compares two tiles.
+TILE_BYTES = 4 << 20
+
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash and count of all distinct shingles, sorted by text and hash.
@@ -144,31 +147,89 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sent.mapInArrow(run, "hub bigint, member bigint")
 
 
-def in_different_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose texts are not yet connected."""
-    for side in ("hub", "member"):
-        found = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-        pairs = pairs.join(found, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
-    return pairs.where("hub_group <> member_group").select("hub", "member")
+def links_between(groups: np.ndarray, text: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of alike texts that join different ``groups``, given each text's group and the shingles of all texts.
 
+    Texts that a link has connected are not compared any more.
+    """
+    n = len(groups)
+    groups = np.unique(groups, return_inverse=True)[1]
+    distinct, keys = np.unique(keys, return_inverse=True)
+    totals = np.bincount(text, counts, n)
+    bounds = np.searchsorted(text, np.arange(n + 1))
+    of_hub = np.zeros(len(distinct), np.int64)
+    hubs, members = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for hub in range(n):
+        if (groups[hub:] == groups[hub]).all():
+            break
+        own, rest = slice(bounds[hub], bounds[hub + 1]), slice(bounds[hub + 1], None)
+        of_hub[keys[own]] = counts[own]
+        both = np.bincount(text[rest] - hub - 1, np.minimum(of_hub[keys[rest]], counts[rest]), n - hub - 1)
+        of_hub[keys[own]] = 0
+        alike = both >= THRESHOLD * (totals[hub] + totals[hub + 1 :] - both)
+        found = np.flatnonzero(alike & (groups[hub + 1 :] != groups[hub])) + hub + 1
+        groups[np.isin(groups, groups[found])] = groups[hub]
+        hubs.append(np.full(len(found), hub))
+        members.append(found)
+    return np.concatenate(hubs), np.concatenate(members)
+
+
+def compare_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links (``hub``, ``member``) between different groups of a bucket.
+
+    ``entries`` has the ``bucket``, ``doc_id``, ``size`` and ``component`` of
+    each text in a bucket. The largest group of a bucket is compared with the
+    others but not with itself, and of buckets with the same texts one is enough.
+    """
+    each = [F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.bit_xor(F.xxhash64("doc_id")).alias("mixed")]
+    parts = entries.groupBy("bucket", "component").agg(F.sum("size").alias("size"), *each)
+    split = parts.groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts"),
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"), F.bit_xor("mixed").alias("mixed"),
+    ).where("parts > 1")
+    split = split.groupBy("n", "least", "most", "mixed").agg(F.min(F.struct("bucket", "main", "size")).alias("first")).select("first.*")
+    split = split.select(
+        "bucket", F.col("main.component").alias("main"),
+        F.ceil((F.col("size") - F.col("main.size")) / TILE_BYTES).alias("others"), F.ceil(F.col("main.size") / TILE_BYTES).alias("mains"),
+    )
+    # Tiles of the other groups are numbered first; they meet all tiles, those of the main group only them.
+    is_main, mixed = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    tile = F.when(is_main, F.col("others") + F.pmod(mixed, "mains")).otherwise(F.pmod(mixed, "others"))
+    last = F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))
+    dealt = entries.join(split, "bucket").withColumn("tile", tile).withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
+    dealt = dealt.where("tile <> partner").select(
+        "bucket", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), F.col("doc_id").alias("id"), "component"
+    )
+    sent = texts.join(dealt.hint("shuffle_hash"), texts["doc_id"] == F.col("id")).select("bucket", "low", "high", "id", "component", "text")
 
-def link_texts(spark: SparkSession, texts: DataFrame, signed: DataFrame) -> DataFrame:
-    """Components of near-duplicate texts, given each text's ``doc_id`` and ``bands``.
+    def run(rows: pa.Table) -> pa.Table:
+        # Small groups come first, so that a large one is not compared text by text.
+        _, group, sizes = np.unique(rows.column("component").to_numpy(), return_inverse=True, return_counts=True)
+        rows = rows.take(pa.array(np.lexsort((group, sizes[group])))).combine_chunks()
+        data, offsets = joined_bytes(rows.column("text").combine_chunks())
+        parts = []
+        for lo, hi in chunks(offsets):
+            text, keys, counts = shingles(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+            parts.append((text + lo, keys, counts))
+        hubs, members = links_between(rows.column("component").to_numpy(), *(np.concatenate(c) for c in zip(*parts)))
+        ids = rows.column("id").to_numpy()
+        return pa.table({"hub": ids[hubs], "member": ids[members]})
 
-    Every text is compared with the least hub of all its buckets first. Large
-    groups are then connected, and its other hubs matter only if they lie in
-    another group.
-    """
-    entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    found = entries.join(hubs, "bucket").select(F.col("doc_id").alias("member"), F.explode(F.array("least", "most")).alias("hub"))
-    pairs = staged(spark, found.where("hub <> member").distinct(), "near-duplicate-pairs")
-    nearest = pairs.groupBy("member").agg(F.min("hub").alias("hub")).where("hub < member").select("hub", "member")
+    return sent.groupBy("bucket", "low", "high").applyInArrow(run, "hub bigint, member bigint")
+
+
+def link_texts(spark: SparkSession, texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Components of near-duplicate texts, given each text's ``doc_id``, ``size`` in bytes and ``bands``."""
+    entries = signed.select("doc_id", "size", F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    entries = staged(spark, entries.join(shared, "bucket"), "near-duplicate-buckets")
+    nearest = entries.groupBy(F.col("doc_id").alias("member")).agg(F.min("hub").alias("hub")).where("hub < member")
     links = staged(spark, compare(nearest, texts), "near-duplicate-links")
     groups = components(spark, links.toDF("a", "b"))
-    others = in_different_groups(pairs.join(nearest, ["hub", "member"], "left_anti"), groups)
-    one_way = others.select(F.least("hub", "member").alias("hub"), F.greatest("hub", "member").alias("member")).distinct()
-    more = staged(spark, compare(one_way, texts), "near-duplicate-links")
+    grouped = entries.join(groups, entries["doc_id"] == groups["node"], "left").select(
+        "bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")
+    )
+    more = staged(spark, compare_buckets(grouped, texts), "near-duplicate-links")
     return groups if more.isEmpty() else components(spark, links.unionByName(more).toDF("a", "b"))
 
 
@@ -179,7 +240,8 @@ def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     and empty ones too. An empty table gives no rows; other columns are not read.
     """
     text = F.coalesce(docs["text"], F.lit(""))
-    signed = map_texts(docs, {"doc_id": docs["doc_id"], "digest": F.unhex(F.md5(text))}, docs["text"], band_keys, "bands array<bigint>")
+    columns = {"doc_id": docs["doc_id"], "digest": F.unhex(F.md5(text)), "size": F.octet_length(text).cast("long")}
+    signed = map_texts(docs, columns, docs["text"], band_keys, "bands array<bigint>")
     signed = staged(spark, signed, "near-duplicate-signatures")
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     distinct = signed.join(copies, signed["doc_id"] == copies["first_id"], "left_semi").dropDuplicates(["doc_id"])

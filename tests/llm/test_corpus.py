@@ -75,6 +75,23 @@ def test_near_duplicates_group_copies_and_edits_only(spark, docs, empty):
     assert near_duplicates.group_documents(spark, empty).count() == 0
 
 
+def edited_copies(n: int) -> list[str]:
+    """A text in the middle of ``n`` copies that are each alike to it, but not to each other."""
+    words = prose(7, 200).split(" ")
+    copies = [list(words) for _ in range(n)]
+    for k, copy in enumerate(copies):
+        for place in random.Random(k).sample(range(5, 195, 6), 3):
+            copy[place] = f"edit{k}"
+    return [" ".join(c) for c in [*copies[: n // 2], words, *copies[n // 2 :]]]
+
+
+@pytest.mark.parametrize("tile_bytes", [near_duplicates.TILE_BYTES, 5000])
+def test_near_duplicates_are_found_through_any_text_of_a_bucket(spark, monkeypatch, tile_bytes):
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", tile_bytes)
+    copies = spark.createDataFrame(list(enumerate(edited_copies(40))), "doc_id bigint, text string")
+    assert {r["group_id"] for r in near_duplicates.group_documents(spark, copies).collect()} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(1)
     a = draw.geometric(0.2, 50)
