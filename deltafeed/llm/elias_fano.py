@@ -1,6 +1,6 @@
 """Sorted numbers in little space, after Elias and Fano.
 
-The low 32 bits of each number are stored as they are. The rest, its bucket, is
+The low part of each number, up to 32 bits, is stored as it is. The rest, its bucket, is
 stored as a bit string: a one for each number and a zero at the end of each
 bucket. Where a bucket's numbers lie follows from the places of zeros.
 """
@@ -16,7 +16,8 @@ def encode(buckets: np.ndarray, lows: np.ndarray, n_buckets: int) -> dict[str, n
     bits[buckets.astype(np.int64) + np.arange(len(buckets))] = 1
     words = np.packbits(bits, bitorder="little").view(np.uint64)
     zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(words), dtype=np.int64)])
-    return {"low": lows.astype(np.uint32), "bits": words, "zeros": zeros, "buckets": np.array([n_buckets])}
+    kind = np.min_scalar_type(int(lows.max()) if len(lows) else 0)
+    return {"low": lows.astype(kind), "bits": words, "zeros": zeros, "buckets": np.array([n_buckets])}
 
 
 def _zero_place(part: dict[str, np.ndarray], k: np.ndarray) -> np.ndarray:
@@ -49,6 +50,11 @@ def _ones_from(part: dict[str, np.ndarray], place: np.ndarray) -> np.ndarray:
     return ones
 
 
+def begins(part: dict[str, np.ndarray], buckets: np.ndarray) -> np.ndarray:
+    """The index of each bucket's first number."""
+    return np.where(buckets > 0, _zero_place(part, np.maximum(buckets - 1, 0)) + 1, 0) - buckets
+
+
 def find(part: dict[str, np.ndarray], buckets: np.ndarray, lows: np.ndarray) -> np.ndarray:
     """The index of each number given by its bucket and low part, or -1; a negative bucket has none.
 

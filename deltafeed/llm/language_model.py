@@ -1,16 +1,20 @@
-"""A bigram language model, trained on documents and used to score others.
-
-Counts of words and then of word pairs are gathered by Spark and written as
-shards to the shared folder. Every shard has the words of one range of hashes and a trie
-of the pairs in another: its contexts, Elias-Fano pointers to each one's
-successors, the successors, and the smoothed probability of each in one byte.
-Scoring tasks map these files into memory and look a pair up by searching its
-second word among the successors of its first. Pairs are spread by a hash of
-both words, so a frequent word has its successors in all shards.
+"""A trigram language model, trained on documents and used to score others.
+
+Counts of words and then of word triples are gathered by Spark and written as
+shards to the shared folder. Every shard has the words of one range of hashes
+and a trie of the pairs in another, with all triples that end in these pairs.
+Both levels of the trie have their contexts, Elias-Fano pointers to each one's
+successors, the successors, and a code for the count of each. The successors of
+a context of two words are stored as their places among the successors of its
+second word, which are small numbers. Scoring tasks map these files into memory
+and search each triple's last word among the successors of the shorter context,
+then its place there among those of the longer one. Pairs are spread by a hash
+of both words, so a frequent word has its successors in all shards.
 
 Texts end with an end token. A word's own probability is (c + 0.1) / (N + 0.1 (V + 1)).
-That of a pair adds PRIOR times the second word's probability to the pair's
-count, and divides by the count of the first word plus PRIOR.
+With one word of context, and then with two, PRIOR times the probability with
+less context is added to the n-gram's count, and the sum is divided by the count
+of the context plus PRIOR.
 """
 
 from __future__ import annotations
@@ -37,9 +41,6 @@ COUNT_TOKENS = 1 << 21
 # Words are told apart by the upper 48 bits of their hashes.
 WORD_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
-# Probabilities are stored as steps of this many decimal places.
-STEP = 1 / 24
-
 BEGIN, END = np.uint64(1 << 16), np.uint64(2 << 16)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -77,35 +78,77 @@ def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
     return words.view(np.uint64).ravel()
 
 
-def gather_counts(docs: DataFrame, shards: int, pairs: bool) -> DataFrame:
-    """Counts of words, or of pairs, by shard and as packed arrays; each task adds up what it can before it sends."""
+def after_first(values: np.ndarray, firsts: np.ndarray, beginning) -> np.ndarray:
+    """The value of the token before each token, or ``beginning`` for a text's first one."""
+    moved = np.empty_like(values)
+    moved[1:] = values[:-1]
+    moved[firsts[:-1]] = beginning
+    return moved
+
+
+def triple_hashes(earlier: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return pair_hashes(pair_hashes(before, tokens), earlier)
+
+
+def gather_counts(docs: DataFrame, shards: int, size: int) -> DataFrame:
+    """Counts of words (``size`` 1) or triples (3) by shard; each task adds up what it can before it sends.
 
-    def packed(before, tokens):
-        hashes = pair_hashes(before, tokens) if pairs else tokens
-        hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        bounds = np.searchsorted(shard_of(hashes, shards), np.arange(shards + 1))
+    A row has its distinct words once, and its n-grams as numbers of these words.
+    """
+
+    def packed(grams):
+        hashes = triple_hashes(*grams) if size == 3 else grams[0]
+        _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        grams = grams[:, first]
+        shard = shard_of(pair_hashes(*grams[1:]) if size == 3 else grams[0], shards)
+        order = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
         rows = []
-        for shard in np.flatnonzero(np.diff(bounds)).tolist():
-            part = slice(bounds[shard], bounds[shard + 1])
-            firsts = _packed(before[first[part]]) if pairs else b""
-            rows.append((shard, firsts, _packed(tokens[first[part]]), counts[part].astype("u4").tobytes()))
+        for k in np.flatnonzero(np.diff(bounds)).tolist():
+            part = order[bounds[k] : bounds[k + 1]]
+            words, numbers = np.unique(grams[:, part], return_inverse=True)
+            kind = "u2" if len(words) <= 1 << 16 else "u4"
+            rows.append((k, _packed(words), numbers.astype(kind).tobytes(), counts[part].astype("u4").tobytes()))
         kinds = [pa.int64(), *[pa.binary()] * 3]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "firsts", "seconds", "counts"])
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "words", "grams", "counts"])
 
     def run(batches):
         parts, held = [], 0
         for batch in batches:
             data, offsets = joined_bytes(batch.column(0))
             for lo, hi in chunks(offsets):
-                parts.append(token_hashes(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])[:2])
-                held += len(parts[-1][0])
+                before, tokens, firsts = token_hashes(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+                parts.append(np.stack([after_first(before, firsts, BEGIN), before, tokens][-size:]))
+                held += len(tokens)
                 if held >= COUNT_TOKENS:
-                    yield packed(*(np.concatenate(c) for c in zip(*parts)))
+                    yield packed(np.concatenate(parts, axis=1))
                     parts, held = [], 0
         if held:
-            yield packed(*(np.concatenate(c) for c in zip(*parts)))
+            yield packed(np.concatenate(parts, axis=1))
+
+    return docs.select("text").mapInArrow(run, "shard bigint, words binary, grams binary, counts binary")
+
 
-    return docs.select("text").mapInArrow(run, "shard bigint, firsts binary, seconds binary, counts binary")
+def _gathered(rows: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a shard, one row for each of their places, and their counts."""
+    grams, counts = [], []
+    for words, numbers, count in zip(*(rows.column(c) for c in ("words", "grams", "counts"))):
+        counts.append(np.frombuffer(count.as_buffer(), "u4").astype(np.int64))
+        numbers = numbers.as_buffer()
+        numbers = np.frombuffer(numbers, f"u{len(numbers) // (size * len(counts[-1]))}").reshape(size, -1)
+        grams.append(_unpacked([words])[numbers])
+    return np.concatenate(grams, axis=1), np.concatenate(counts)
+
+
+def _coded(counts: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Counts as numbers of their few distinct values."""
+    values, codes = np.unique(counts, return_inverse=True)
+    return {f"{name}_values": values, f"{name}_codes": codes.astype(np.min_scalar_type(len(values)))}
+
+
+def _decoded(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    """The counts at some indices; those at -1 are 0."""
+    return np.where(at >= 0, arrays[f"{name}_values"][arrays[f"{name}_codes"][at]], 0)
 
 
 def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
@@ -183,75 +226,76 @@ class Model:
             counts[part] = np.where(at >= 0, arrays["counts"][at], 0)
         return counts
 
-    def context_counts(self, words: np.ndarray) -> np.ndarray:
-        """How often each word (sorted) is followed by another; texts begin as often as they end."""
-        counts = self.counts(words)
-        counts[words == BEGIN] = self.counts(np.array([END]))[0]
-        return counts
-
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
-    def pair_steps(self, hashes: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The stored probability of each pair (sorted by hash) in steps, or -1 for pairs that are new."""
-        steps = np.full(len(hashes), -1, np.int64)
-        bounds = np.searchsorted(shard_of(hashes, self.shards), np.arange(self.shards + 1))
-        for shard in np.flatnonzero(np.diff(bounds)):
-            arrays = _load(self.folder, f"pairs-{shard}")
+    def gram_counts(self, earlier: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each triple's last two words, and all three, follow each other in the training texts."""
+        pairs, triples = np.zeros((2, len(tokens)), np.int64)
+        shard = shard_of(pair_hashes(before, tokens), self.shards)
+        order = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
+        for k in np.flatnonzero(np.diff(bounds)):
+            arrays = _load(self.folder, f"grams-{k}")
             if arrays is None:
                 continue
-            part = slice(bounds[shard], bounds[shard + 1])
+            part = order[bounds[k] : bounds[k + 1]]
             context = _find_hashes(_part(arrays, "contexts"), before[part])
             at = elias_fano.find(_part(arrays, "successors"), context, tokens[part] >> np.uint64(32))
-            steps[part] = np.where(at >= 0, arrays["steps"][at].astype(np.int64), -1)
-        return steps
+            pairs[part] = _decoded(arrays, "pairs", at)
+            known = np.flatnonzero(at >= 0)
+            part, place = part[known], at[known] - elias_fano.begins(_part(arrays, "successors"), context[known])
+            longer = _find_hashes(_part(arrays, "longer"), pair_hashes(earlier[part], before[part]))
+            triples[part] = _decoded(arrays, "triples", elias_fano.find(_part(arrays, "places"), longer, place))
+        return pairs, triples
 
 
 def train(spark: SparkSession, docs: DataFrame) -> Model:
-    """Count all words and pairs of ``docs``, and write the model under the shared folder."""
+    """Count all words, pairs and triples of ``docs``, and write the model under the shared folder."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_dir(spark, "language-model"))
     folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
     folder = folder.replace("file:/", "file:///", 1) if not folder.startswith("file://") else folder
 
-    def counts_of(gathered):
-        return np.frombuffer(b"".join(part.as_buffer() for part in gathered.column("counts")), "u4").astype(np.int64)
-
     def write_words(gathered: pa.Table) -> pa.Table:
         shard = gathered.column("shard")[0].as_py()
-        words = within_shard(_unpacked(gathered.column("seconds")), shards)
-        first, counts = _sums(words, counts_of(gathered))
+        (words,), counts = _gathered(gathered, 1)
+        words = within_shard(words, shards)
+        first, counts = _sums(words, counts)
         encoded = _encode_hashes(words[first])
         _save(folder, f"words-{shard}", {**{f"words_{k}": v for k, v in encoded.items()}, "counts": counts})
         return pa.table({"tokens": [int(counts.sum())], "words": [len(counts)]})
 
-    made = gather_counts(docs, shards, pairs=False).groupBy("shard").applyInArrow(write_words, "tokens bigint, words bigint")
+    made = gather_counts(docs, shards, 1).groupBy("shard").applyInArrow(write_words, "tokens bigint, words bigint")
     tokens, distinct = made.agg(F.sum("tokens"), F.sum("words")).first()
-    model = Model(folder, shards, tokens or 0, distinct or 0)
 
-    def write_pairs(gathered: pa.Table) -> pa.Table:
+    def write_grams(gathered: pa.Table) -> pa.Table:
         shard = gathered.column("shard")[0].as_py()
-        firsts, seconds = _unpacked(gathered.column("firsts")), _unpacked(gathered.column("seconds"))
-        first, counts = _sums(pair_hashes(firsts, seconds), counts_of(gathered))
-        order = np.lexsort((seconds[first], firsts[first]))
-        firsts, seconds, counts = firsts[first[order]], seconds[first[order]], counts[order]
-        contexts, context = np.unique(firsts, return_inverse=True)
-        words, word = np.unique(seconds, return_inverse=True)
-        own = model.word_probability(model.counts(words))[word]
-        probability = (counts + PRIOR * own) / (model.context_counts(contexts)[context] + PRIOR)
-        parts = {"contexts": _encode_hashes(contexts), "successors": elias_fano.encode(context, seconds >> np.uint64(32), len(contexts))}
+        grams, counts = _gathered(gathered, 3)
+        first, counts = _sums(triple_hashes(*grams), counts)
+        order = np.lexsort((grams[2, first], grams[1, first]))
+        (earlier, before, last), counts = grams[:, first[order]], counts[order]
+        starts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (last[1:] != last[:-1])))
+        contexts, context = np.unique(before[starts], return_inverse=True)
+        place = np.arange(len(starts)) - np.searchsorted(context, context)
+        place = np.repeat(place, np.diff(np.append(starts, len(last))))
+        longer, of_longer = np.unique(pair_hashes(earlier, before), return_inverse=True)
+        order = np.lexsort((place, of_longer))
+        parts = {
+            "contexts": _encode_hashes(contexts), "successors": elias_fano.encode(context, last[starts] >> np.uint64(32), len(contexts)),
+            "longer": _encode_hashes(longer), "places": elias_fano.encode(of_longer[order], place[order], len(longer)),
+        }
         levels = {f"{name}_{k}": v for name, part in parts.items() for k, v in part.items()}
-        levels["steps"] = np.minimum(np.rint(-np.log10(probability) / STEP), 255).astype(np.uint8)
-        _save(folder, f"pairs-{shard}", levels)
-        return pa.table({"pairs": [len(counts)]})
+        _save(folder, f"grams-{shard}", levels | _coded(np.add.reduceat(counts, starts), "pairs") | _coded(counts[order], "triples"))
+        return pa.table({"triples": [len(counts)]})
 
-    gather_counts(docs, shards, pairs=True).groupBy("shard").applyInArrow(write_pairs, "pairs bigint").agg(F.sum("pairs")).first()
-    return model
+    gather_counts(docs, shards, 3).groupBy("shard").applyInArrow(write_grams, "triples bigint").agg(F.sum("triples")).first()
+    return Model(folder, shards, tokens or 0, distinct or 0)
 
 
 def score_texts(docs: DataFrame, keys: dict[str, Column], model: Model) -> DataFrame:
-    """``keys`` and the scores of each whole text: decimal logarithms of its probability by words alone and by pairs.
+    """``keys`` and the scores of each whole text: decimal logarithms of its probability by words alone and with up to two words of context.
 
     Null and empty texts consist of the end token. With an empty model every
     token is unknown.
@@ -262,13 +306,13 @@ def score_texts(docs: DataFrame, keys: dict[str, Column], model: Model) -> DataF
         words, word = np.unique(tokens, return_inverse=True)
         counts = model.counts(words)[word]
         own = model.word_probability(counts)
-        hashes, first, pair = np.unique(pair_hashes(before, tokens), return_index=True, return_inverse=True)
-        steps = model.pair_steps(hashes, before[first], tokens[first])[pair]
-        new = steps < 0
-        totals = np.zeros(len(tokens))
-        contexts, context = np.unique(before[new], return_inverse=True)
-        totals[new] = model.context_counts(contexts)[context]
-        logs = np.where(new, np.log10(PRIOR * own / (totals + PRIOR)), -steps * STEP)
+        earlier = after_first(before, firsts, BEGIN)
+        _, first, triple = np.unique(triple_hashes(earlier, before, tokens), return_index=True, return_inverse=True)
+        pairs, triples = (c[triple] for c in model.gram_counts(earlier[first], before[first], tokens[first]))
+        # Texts begin as often as they end. The context of a token is what ended at the token before it.
+        texts = model.counts(np.array([END]))[0]
+        shorter = (pairs + PRIOR * own) / (after_first(counts, firsts, texts) + PRIOR)
+        logs = np.log10((triples + PRIOR * shorter) / (after_first(pairs, firsts, texts) + PRIOR))
         return {
             "n_tokens": np.diff(firsts), "n_known": np.add.reduceat((counts > 0).astype(np.int64), firsts[:-1]),
             "base_score": np.add.reduceat(np.log10(own), firsts[:-1]), "score": np.add.reduceat(logs, firsts[:-1]),

@@ -194,19 +194,24 @@ def test_toxicity_sees_through_disguises_and_exceptions(spark):
     assert min(scores[:2]) > 0.5 > max(scores[2:])
 
 
-def test_language_model_matches_plain_counts(spark, docs, empty):
+@pytest.mark.parametrize("shard_bytes", [language_model.SHARD_BYTES, 10_000])
+def test_language_model_matches_plain_counts(spark, docs, empty, monkeypatch, shard_bytes):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", shard_bytes)
     model = language_model.train(spark, docs)
     texts = [[*WORD.findall((t or "").lower()), None] for t in made_up_texts()]
     words = collections.Counter(w for t in texts for w in t)
     pairs = collections.Counter(p for t in texts for p in zip(["<s>", *t], t))
-    total, distinct = sum(words.values()), len(words)
+    triples = collections.Counter(p for t in texts for p in zip(["<s>", "<s>", *t], ["<s>", *t], t))
+    words["<s>"] = pairs["<s>", "<s>"] = len(texts)
+    total, distinct = sum(words.values()) - len(texts), len(words) - 1
     for row in language_model.score_texts(docs, {"doc_id": F.col("doc_id")}, model).collect():
         text = texts[row["doc_id"]]
         own = [(words[w] + 0.1) / (total + 0.1 * (distinct + 1)) for w in text]
-        full = [(pairs[a, w] + 5 * p) / ((len(texts) if a == "<s>" else words[a]) + 5) for a, w, p in zip(["<s>", *text], text, own)]
+        short = [(pairs[a, w] + 5 * p) / (words[a] + 5) for a, w, p in zip(["<s>", *text], text, own)]
+        full = [(triples[a, b, w] + 5 * p) / (pairs[a, b] + 5) for a, b, w, p in zip(["<s>", "<s>", *text], ["<s>", *text], text, short)]
         assert row["n_tokens"] == row["n_known"] == len(text)
         assert math.isclose(row["base_score"], sum(map(math.log10, own)), rel_tol=1e-9)
-        assert abs(row["score"] - sum(map(math.log10, full))) <= len(text) * language_model.STEP / 2 + 1e-9
+        assert math.isclose(row["score"], sum(map(math.log10, full)), rel_tol=1e-9)
     unknown = language_model.score_texts(docs, {"doc_id": F.col("doc_id")}, language_model.train(spark, empty))
     assert unknown.agg(F.sum("n_known")).first()[0] == 0
 
