@@ -10,8 +10,8 @@ payload, and the others are revisits that refer to it.
 
 The captures read from the archives are sorted locally by URL key and time, in
 runs of one batch. The runs are cut at common keys, and every task merges the
-pieces between two keys with a tree of losers. Together the pieces are one
-history of all captures in global order.
+pieces between two keys with a tree of losers. The partitions follow each other
+in the order of these keys, so they are one history of all captures.
 """
 
 from __future__ import annotations
@@ -205,18 +205,22 @@ def merge_captures(spark: SparkSession, captures: DataFrame) -> DataFrame:
                 with pa.ipc.new_stream(sink, run.schema) as writer:
                     writer.write_table(run.slice(low, high - low))
                 pieces.append(sink.getvalue().to_pybytes() if high > low else None)
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int64()), pa.array(pieces, pa.binary())], names=["part", "piece"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], names=["part", "piece"])
 
-    def merge(pieces: pa.Table) -> pa.Table:
-        tables = [pa.ipc.open_stream(piece.as_buffer()).read_all() for piece in pieces.column("piece")]
+    def merge(batches):
+        pieces = [piece for batch in batches for piece in batch.column(0)]
+        if not pieces:
+            return
+        tables = [pa.ipc.open_stream(piece.as_buffer()).read_all() for piece in pieces]
         schema = tables[0].schema
         # refers_to can be null and is last; ids differ before it matters, or the rows are equal.
         runs = [zip(*(table.column(c).to_pylist() for c in names)) for table in tables]
         rows = merge_runs([((row[:3], k, row) for row in run) for k, run in enumerate(runs)])
-        return pa.Table.from_arrays([pa.array(c, schema.field(k).type) for k, c in enumerate(zip(*(row[2] for row in rows)))], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, schema.field(k).type) for k, c in enumerate(zip(*(row[2] for row in rows)))], schema=schema)
 
-    pieces = captures.mapInArrow(cut_runs, "part bigint, piece binary").where("piece is not null")
-    return pieces.groupBy("part").applyInArrow(merge, CAPTURE)
+    pieces = captures.mapInArrow(cut_runs, "part int, piece binary").where("piece is not null")
+    # Each range goes to the partition of its number.
+    return pieces.repartitionById(len(cuts) + 1, F.col("part")).select("piece").mapInArrow(merge, CAPTURE)
 
 
 def run_web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

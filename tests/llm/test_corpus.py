@@ -182,6 +182,24 @@ def test_archives_return_payloads_and_sorted_captures(spark, scratch):
     assert [(r["url_key"], r["page_id"]) for r in rows] == sorted((r["url_key"], r["page_id"]) for r in rows)
 
 
+def test_captures_keep_one_order_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "CAPTURES_PER_TASK", 40)
+    captures = spark.range(600).select(
+        F.concat(F.lit("example,a)/"), F.col("id") * 7919 % 300).alias("url_key"), F.lit("2024-01-01T00:00:00Z").alias("captured_at"),
+        F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit(1).cast("long").alias("payload_bytes"),
+        F.lit("d").alias("payload_digest"), F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"),
+    )
+    # Otherwise so few rows are put into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = web_archive.merge_captures(spark, captures).withColumn("partition", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = [(r["url_key"], r["page_id"]) for r in rows]
+    assert len(found) == 600 and found == sorted(found)
+    assert len({r["partition"] for r in rows}) > 5
+
+
 def test_toxicity_sees_through_disguises_and_exceptions(spark):
     # Made-up labelled texts; "grommet" plays the part of an insult.
     rows = [(k, prose(k, 40) + (" grommet you" if k % 4 == 0 else " brass grommet" if k % 4 == 1 else ""), int(k % 4 == 0)) for k in range(200)]
