@@ -6,7 +6,7 @@ Jobs that publish, drain, merge or stream write under a fresh run folder of
 
 from __future__ import annotations
 
-from deltafeed.plans import audits, extracts, geography, incident_feed, metadata, publish, versions
+from deltafeed.plans import audits, extracts, geography, incident_feed, mart, metadata, publish, versions
 from deltafeed.streaming import cursor_stream, feed_stream, incident_stream
 
 JOBS = {
@@ -40,6 +40,10 @@ JOBS = {
     "drain_metadata": metadata.run_drain_metadata,
     "latest_incident_versions": versions.run_latest_incident_versions,
     "incident_snapshot_merge": versions.run_incident_snapshot_merge,
+    "report_history": versions.run_report_history,
+    "landing_reconciliation": versions.run_landing_reconciliation,
+    "report_mart": mart.run_report_mart,
+    "violence_statistics": mart.run_violence_statistics,
     "missed_child_edits": audits.run_missed_child_edits,
     "page_tie_loss": audits.run_page_tie_loss,
     "feed_lag": audits.run_feed_lag,

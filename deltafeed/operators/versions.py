@@ -1,4 +1,4 @@
-"""Versions of a keyed row: newest per key, upserts, and late arrivals.
+"""Versions of a keyed row: newest per key, upserts, dated history, comparison with the source, late arrivals.
 
 Newest means greatest update time with NULL lowest, then the later landing,
 then the greater row, so that the choice never depends on the input's order.
@@ -41,16 +41,105 @@ def latest_versions(changes: DataFrame, key: str, columns: list[str]) -> DataFra
     )
 
 
+def _all_versions(current: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Current rows and landed versions together; the current rows have no landing time."""
+    base = current.select(*columns, F.lit(False).alias("_landed"), F.lit(None).cast("timestamp_ntz").alias("_landed_at"))
+    landed = changes.select(*columns, F.lit(True).alias("_landed"), F.col("landed_at").alias("_landed_at"))
+    return base.unionByName(landed)
+
+
 def merge_versions(current: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Upsert: per key, the newest of the current row and every landed version.
 
     On equal update times a landed version beats the current row, and the
     later landing beats the earlier.
     """
-    base = current.select(*columns, F.lit(False).alias("_landed"), F.lit(None).cast("timestamp_ntz").alias("_landed_at"))
-    landed = changes.select(*columns, F.lit(True).alias("_landed"), F.col("landed_at").alias("_landed_at"))
     order = version_order("updated_at", "_landed", "_landed_at")
-    return newest_per_key(base.unionByName(landed), key, order, columns)
+    return newest_per_key(_all_versions(current, changes, columns), key, order, columns)
+
+
+def dated_versions(current: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Every version of every key with ``valid_to``, the update time of the version after it.
+
+    ``columns`` include ``updated_at``. Versions without an update time have no
+    place in time and are left out. Of versions that share their update time,
+    one is kept: a landed one before the current row, then the latest landing,
+    then the greatest row. ``valid_to`` is NULL for the newest version.
+
+    A key's history is split into months. The next version is looked up inside
+    a month, and only the first update time of each month is compared across
+    months, so a key with very many versions is spread over many tasks.
+    """
+    month = F.trunc(F.col("updated_at").cast("date"), "month")
+    versions = _all_versions(current, changes, columns).where(F.col("updated_at").isNotNull())
+    order = F.struct("_landed", "_landed_at", F.struct(*columns))
+    kept = (
+        versions.groupBy(key, "updated_at")
+        .agg(F.max_by(F.struct(*columns), order).alias("_v"))
+        .select("_v.*")
+        .withColumn("_month", month)
+    )
+    later = Window.partitionBy(key).orderBy("_month")
+    months = (
+        versions.groupBy(key, month.alias("_month"))
+        .agg(F.min("updated_at").alias("_first"))
+        .select(key, "_month", F.lead("_first").over(later).alias("_next_month"))
+    )
+    following = F.lead("updated_at").over(Window.partitionBy(key, "_month").orderBy("updated_at"))
+    return (
+        kept.withColumn("_following", following)
+        .join(months, [key, "_month"], "inner")
+        .select(*columns, F.coalesce("_following", "_next_month").alias("valid_to"))
+    )
+
+
+def compare_with_source(source: DataFrame, landed: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Keys on which a source table and the newest landed versions disagree.
+
+    ``source`` has one row per ``key``. A key's landed copy is its version with
+    the greatest (updated_at, landed_at), NULL lowest; several can tie, and a
+    column only counts as differing if none of them holds the source's value.
+    Returns (key, state, source_updated_at, landed_updated_at,
+    differing_columns), where state is not_landed, not_in_source, landed_older,
+    landed_newer or values_differ.
+
+    The tied versions are compared column by column and reduced to one flag
+    per column before the flags of a key meet.
+    """
+    order = version_order("updated_at", "landed_at")
+    newest = landed.groupBy(key).agg(F.max(order).alias("_newest"))
+    copies = landed.join(newest, key, "inner").where(order == F.col("_newest"))
+    here = source.select(F.struct(*columns).alias("_source"), F.col(key))
+    there = copies.select(F.struct(*columns).alias("_landed"), F.col(key))
+    same = [F.max(F.col(f"_source.{c}").eqNullSafe(F.col(f"_landed.{c}"))).alias(f"_same{i}") for i, c in enumerate(columns)]
+    compared = (
+        here.join(there, key, "full_outer")
+        .groupBy(key)
+        .agg(
+            F.max(F.col("_source").isNotNull()).alias("_in_source"),
+            F.max(F.col("_landed").isNotNull()).alias("_in_landed"),
+            F.max("_source.updated_at").alias("source_updated_at"),
+            F.max("_landed.updated_at").alias("landed_updated_at"),
+            *same,
+        )
+    )
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_same{i}"), F.lit(c)) for i, c in enumerate(columns)]))
+    both = F.col("_in_source") & F.col("_in_landed")
+    source_at, landed_at = F.col("source_updated_at"), F.col("landed_updated_at")
+    state = (
+        F.when(~F.col("_in_landed"), "not_landed")
+        .when(~F.col("_in_source"), "not_in_source")
+        .when(source_at.eqNullSafe(landed_at), "values_differ")
+        .when(landed_at.isNull() | (landed_at < source_at), "landed_older")
+        .otherwise("landed_newer")
+    )
+    return compared.select(
+        key,
+        state.alias("state"),
+        "source_updated_at",
+        "landed_updated_at",
+        F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("differing_columns"),
+    ).where(~both | (F.size("differing_columns") > 0))
 
 
 def late_arrivals(changes: DataFrame, key: str = "id", bucket: str = "day") -> DataFrame:

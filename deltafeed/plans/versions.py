@@ -1,10 +1,12 @@
-"""Landed report versions: newest per report, upsert into the current table, late arrivals."""
+"""Landed report versions: newest per report, upsert into the current table, dated history, reconciliation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deltafeed.operators.versions import latest_versions, merge_versions
+from deltafeed.functions.time import ntz_literal
+from deltafeed.operators.versions import compare_with_source, dated_versions, latest_versions, merge_versions
 from deltafeed.presets import REPORT_COLUMNS
 from deltafeed.session import run_dir
 from deltafeed.sources.tables import Tables
@@ -30,6 +32,23 @@ def write_snapshot(merged: DataFrame, target: str) -> DataFrame:
     return merged.sparkSession.read.parquet(target)
 
 
+def report_history(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every report with the time until which it was valid."""
+    return dated_versions(current, changes, "id", REPORT_COLUMNS)
+
+
+def reports_as_of(history: DataFrame, moment) -> DataFrame:
+    """The reports as they stood at ``moment``: at most one row per report."""
+    at = ntz_literal(moment)
+    valid = (F.col("updated_at") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.where(valid).drop("valid_to")
+
+
+def landing_reconciliation(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Reports on which the source table and the landed copy disagree, with the columns that differ."""
+    return compare_with_source(current, changes, "id", REPORT_COLUMNS)
+
+
 def run_latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_incident_versions(Tables(spark, tables_dir)["incident_report_changes"])
 
@@ -38,3 +57,15 @@ def run_incident_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFra
     t = Tables(spark, tables_dir)
     merged = snapshot_merge(t["gbv_incident_reports"], t["incident_report_changes"])
     return write_snapshot(merged, f"{run_dir(spark, 'incident_snapshot_merge')}/gbv_incident_reports")
+
+
+def run_report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    target = f"{run_dir(spark, 'report_history')}/report_history"
+    report_history(t["gbv_incident_reports"], t["incident_report_changes"]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def run_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return landing_reconciliation(t["gbv_incident_reports"], t["incident_report_changes"])

@@ -1,13 +1,20 @@
-"""Version merges: a rerun over the same inputs writes the same table; landed versions win ties."""
+"""Version merges, the dated history and the comparison with the source table, on hand-made and random versions."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-from deltafeed.plans.versions import snapshot_merge, write_snapshot
+from deltafeed.plans.versions import (
+    landing_reconciliation,
+    report_history,
+    reports_as_of,
+    snapshot_merge,
+    write_snapshot,
+)
 from deltafeed.sources.tables import Tables
-from tests.builders import frame, report
+from tests.builders import T0, frame, report
 from tests.conftest import sf_dir, spark_rows
 
 
@@ -67,3 +74,73 @@ def test_late_arrivals_across_landing_days_match_brute_force(spark):
         if newer:
             expected[(rid, updated, landed)] = max(newer)
     assert got == expected
+
+
+def landed(id, updated_at, landed_at, **values):
+    return report(id, updated_at, **values) | {"landed_at": landed_at}
+
+
+def test_every_moment_has_one_valid_version_whatever_the_order_of_arrival(spark):
+    rng = random.Random(3)
+    current = [report(i, T0 + timedelta(days=rng.randint(0, 90)), status="current") for i in range(8)]
+    changes = [
+        landed(rng.choice([0, 0, 0, *range(10)]), rng.choice([None, T0 + timedelta(days=rng.randint(0, 90))]),
+               T0 + timedelta(hours=rng.randint(0, 50)), status=rng.choice(["a", "b", None]))
+        for _ in range(150)
+    ]
+    results = []
+    for rows in (changes, changes[::-1] + changes[:40]):
+        history = report_history(frame(spark, "gbv_incident_reports", current), frame(spark, "incident_report_changes", rows))
+        results.append(sorted(((r["id"], r["updated_at"], r["status"], r["valid_to"]) for r in history.collect()), key=str))
+    assert results[0] == results[1]
+    versions = current + changes
+    for id in range(10):
+        times = sorted({v["updated_at"] for v in versions if v["id"] == id and v["updated_at"]})
+        spans = sorted((r[1], r[3]) for r in results[0] if r[0] == id)
+        assert spans == list(zip(times, times[1:] + [None]))
+    moment = T0 + timedelta(days=45)
+    valid = reports_as_of(history, moment).collect()
+    assert len({r["id"] for r in valid}) == len(valid)
+    assert {r["id"] for r in valid} == {v["id"] for v in versions if v["updated_at"] and v["updated_at"] <= moment}
+
+
+def test_versions_at_one_time_keep_the_latest_landing_then_the_greatest_row(spark):
+    current = [report(1, T0, status="zz"), report(2, T0, status="only")]
+    changes = [
+        landed(1, T0, T0, status="z"),
+        landed(1, T0, T0 + timedelta(hours=1), status=None),
+        landed(1, T0, T0 + timedelta(hours=1), status="B"),
+        landed(1, T0, T0 + timedelta(hours=1), status="A"),
+    ]
+    history = report_history(frame(spark, "gbv_incident_reports", current), frame(spark, "incident_report_changes", changes))
+    assert sorted((r["id"], r["status"], r["valid_to"]) for r in history.collect()) == [(1, "B", None), (2, "only", None)]
+
+
+def test_reconciliation_names_each_state(spark):
+    day = timedelta(days=1)
+    current = [
+        report(1, T0), report(3, T0), report(4, T0), report(5, T0, status="open", tlc_id=7), report(6, T0, status="open "),
+        report(7, None, status="a"), report(8, T0), report(9, T0, status="a", tlc_id=1), report(10, None),
+    ]
+    changes = [
+        landed(2, T0, T0),
+        landed(3, T0 - day, T0),
+        landed(4, T0 + day, T0), landed(4, T0, T0 + day),
+        landed(5, T0, T0, status="shut", tlc_id=7), landed(5, T0, T0 - day, status="open", tlc_id=7),
+        landed(6, T0, T0, status="open"),
+        landed(7, None, T0, status="a"), landed(7, None, T0, status="a"),
+        landed(8, None, T0),
+        landed(9, T0, T0, status="a", tlc_id=2), landed(9, T0, T0, status="b", tlc_id=1),
+        landed(10, T0, T0),
+    ]
+    got = landing_reconciliation(frame(spark, "gbv_incident_reports", current), frame(spark, "incident_report_changes", changes))
+    assert {r["id"]: (r["state"], r["source_updated_at"], r["landed_updated_at"], r["differing_columns"]) for r in got.collect()} == {
+        1: ("not_landed", T0, None, []),
+        2: ("not_in_source", None, T0, []),
+        3: ("landed_older", T0, T0 - day, ["updated_at"]),
+        4: ("landed_newer", T0, T0 + day, ["updated_at"]),
+        5: ("values_differ", T0, T0, ["status"]),
+        6: ("values_differ", T0, T0, ["status"]),
+        8: ("landed_older", T0, None, ["updated_at"]),
+        10: ("landed_newer", None, T0, ["updated_at"]),
+    }
