@@ -60,6 +60,8 @@ JOBS = {
     "publish_data_feed": publish.run_publish_data_feed,
     "publish_meta_feed": publish.run_publish_meta_feed,
     "sync_cycle": publish.run_sync_cycle,
+    "sync_cycle_rerun": publish.run_sync_cycle_rerun,
+    "receiver_resend": publish.run_receiver_resend,
     "drain_incident_feed": publish.run_drain_incident_feed,
     "cursor_stream": cursor_stream.run_cursor_stream,
     "incident_stream": incident_stream.run_incident_stream,

@@ -16,6 +16,9 @@ META_CURSOR = datetime(2000, 1, 1)
 DEFAULT_CURSORS = {"data": DATA_CURSOR, "meta": META_CURSOR}
 FEEDS = ("data", "meta")
 
+# Where the receiver takes each feed.
+ENDPOINTS = {"data": "external/sync/data", "meta": "external/sync/meta"}
+
 # Row caps per extract: incident feed rows, county and sub-county rows, rows per lookup table.
 INCIDENT_CAP = 5000
 GEOGRAPHY_CAP = 5000

@@ -68,6 +68,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Deliveries recorded by this library: receipts whose row count may exceed 32 bits.
+DELIVERY_LOG = T.StructType(
+    [T.StructField(f.name, T.LongType() if f.name == "row_count" else f.dataType) for f in SCHEMAS["sync_receipts"].fields]
+)
+
 _FLAGS = {
     "client_referred",
     "survivor_access_justice",

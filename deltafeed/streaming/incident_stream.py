@@ -1,18 +1,16 @@
 """A target of data-feed rows kept current from a stream of landed report versions.
 
 Each micro-batch reduces its versions to the newest per report (exact
-repeats count once), keeps those that are newer than the version already in
-the target, builds their feed rows against the static child tables, and
-rewrites only the target buckets those reports hash to. The target is
-partitioned into ``buckets`` folders by a hash of the report id and written
-with dynamic partition overwrite; the new bucket contents are checkpointed
-first, which cuts their lineage from the target files being replaced.
-
-A replayed micro-batch finds its versions already in the target and changes
-nothing, so a restart neither loses nor doubles rows. Progress is the file
-offset of the landing, not an update-time cursor, so a version that lands
-late is still delivered, while a version older than the target's never
-replaces it.
+repeats count once), builds their feed rows against the static child tables,
+and appends them to the target; it reads and writes nothing about other
+reports. Reading the target picks each report's newest version, so a version
+that lands late never replaces a newer one. Every so many batches, the
+resolved target is stored as a complete batch, from which readers then start.
+
+Appended batches count once they are complete, and a batch that is replayed
+after a failure replaces its own rows, so a stop at any point neither loses
+nor doubles rows. Progress is the file offset of the landing, not an
+update-time cursor, so a version that lands late is still delivered.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from deltafeed.plans.incident_feed import FeedSources, feed_rows, finish
 from deltafeed.presets import FEED_COLUMNS, REPORT_COLUMNS
 from deltafeed.schemas import SCHEMAS
 from deltafeed.session import ensure_checkpoint_dir, run_dir
-from deltafeed.sources.sinks import path_exists
+from deltafeed.sources.batches import append_batch, read_batches
 from deltafeed.sources.tables import Tables, stream_files
 
 TARGET_COLUMNS = FEED_COLUMNS + ["landed_at"]
@@ -50,51 +48,24 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(batch: DataFrame, src: FeedSources, target: str, buckets: int) -> None:
-    """Apply one micro-batch of landed versions to the target.
-
-    Only the buckets that the batch's reports hash to are read and
-    rewritten; the bucket list is bounded by ``buckets`` and prunes the
-    target's partition folders.
-    """
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    ensure_checkpoint_dir(spark)
-    newest = newest_versions(batch).withColumn("bucket", bucket).checkpoint(eager=True)
-    touched = sorted(r["bucket"] for r in newest.select("bucket").distinct().collect())
-    if not touched:
-        return
-    order = version_order("updated_at", "landed_at")
-    current = None
-    if path_exists(spark, target):
-        current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        held = current.select("id", order.alias("_held")).dropDuplicates(["id"])
-        winners = newest.join(held, "id", "left").where(F.col("_held").isNull() | (order > F.col("_held"))).drop("_held")
-    else:
-        winners = newest
-    winners = winners.checkpoint(eager=True)
-    if winners.isEmpty():
-        return
-    rows = finish(feed_rows(winners.drop("bucket"), src), ["landed_at"]).withColumn("bucket", bucket)
-    content = rows.select(*TARGET_COLUMNS, "bucket")
-    if current is not None:
-        kept = current.join(winners.select("id"), "id", "left_anti").select(*TARGET_COLUMNS, "bucket")
-        content = kept.unionByName(content)
-    content = content.checkpoint(eager=True)
-    (
-        content.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
+# Batches after which the resolved target is stored whole.
+COMPACT_EVERY = 100
+
+
+def write_batch(batch: DataFrame, src: FeedSources, target: str, number: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Append the feed rows of one batch's newest versions to the target."""
+    ensure_checkpoint_dir(batch.sparkSession)
+    newest = newest_versions(batch).checkpoint()
+    append_batch(finish(feed_rows(newest, src), ["landed_at"]), target, number)
+    if (number + 1) % compact_every == 0:
+        append_batch(read_target(batch.sparkSession, target), target, number, complete=True)
 
 
-def incident_stream(changes: DataFrame, src: FeedSources, target: str, checkpoint: str, buckets: int = 16):
-    """Start the upsert stream into ``target``; it processes what is available and stops."""
+def incident_stream(changes: DataFrame, src: FeedSources, target: str, checkpoint: str, compact_every: int = COMPACT_EVERY):
+    """Start the stream into ``target``; it processes what is available and stops."""
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        upsert_batch(batch, src, target, buckets)
+    def apply(batch: DataFrame, number: int) -> None:
+        write_batch(batch, src, target, number, compact_every)
 
     return (
         changes.writeStream.foreachBatch(apply)
@@ -105,7 +76,11 @@ def incident_stream(changes: DataFrame, src: FeedSources, target: str, checkpoin
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+    """The target's current rows: those of each report's newest version."""
+    rows = read_batches(spark, target)
+    order = F.struct(version_order("updated_at", "landed_at"), "batch")
+    newest = rows.groupBy("id").agg(F.max(order).alias("_newest"))
+    return rows.join(newest, "id", "inner").where(order == F.col("_newest")).select(*TARGET_COLUMNS)
 
 
 def run_incident_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deltafeed.functions.arrays import compact, repeat_counts
 from deltafeed.functions.flags import yes_flag
 from deltafeed.functions.json import json_object
 from deltafeed.functions.time import as_cursor
-from deltafeed.operators.paging import complete_page_ends, page_ends, page_fold
+from deltafeed.operators.paging import page_numbers
 
 
 def test_yes_flag_is_exact_and_never_null(spark):
@@ -60,42 +59,34 @@ def test_json_keeps_nulls_and_formats_times(spark):
 
 
 def brute_pages(counts, cap):
-    """Page ends by walking rows one at a time."""
-    ends, fill = [], 0
-    for i, c in enumerate(counts):
+    """The page of each timestamp, by walking the timestamps one at a time."""
+    pages, page, fill = [], 1, 0
+    for c in counts:
+        pages.append(page)
         fill += c
         if fill >= cap:
-            ends.append(i)
-            fill = 0
-    if fill:
-        ends.append(len(counts) - 1)
-    return ends
+            page, fill = page + 1, 0
+    return pages
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(min_value=1, max_value=9), max_size=60), st.integers(min_value=1, max_value=12))
-def test_page_ends_match_brute_force(counts, cap):
-    assert page_ends(counts, cap) == brute_pages(counts, cap)
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(min_value=1, max_value=9), min_size=1, max_size=40), st.integers(min_value=1, max_value=12))
-def test_complete_page_ends_drop_only_an_open_tail(counts, cap):
-    ends, open_tail = complete_page_ends(counts, cap)
-    full = page_ends(counts, cap)
-    assert ends == (full[:-1] if open_tail else full)
-    if open_tail:
-        start = full[-2] + 1 if len(full) > 1 else 0
-        assert sum(counts[start:]) < cap
+def test_page_numbers_match_a_walk(spark):
+    rng = random.Random(3)
+    cases = [([3, 1, 4, 1, 5, 9, 2, 6], 5), ([1] * 12, 4), ([10], 3), ([2, 2, 2], 100), ([1], 1), ([500, 1, 1, 500, 1], 2)]
+    cases += [([rng.choice([1, 2, 9, 60]) for _ in range(rng.randint(1, 90))], rng.randint(1, 40)) for _ in range(25)]
+    start = datetime(2024, 1, 1)
+    rows = [(i, start + timedelta(hours=7 * j), c, cap) for i, (counts, cap) in enumerate(cases) for j, c in enumerate(counts)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "case int, at timestamp_ntz, n bigint, cap bigint")
+    for block in (10, 10_000_000):
+        got = {}
+        for r in page_numbers(df, "at", ["case"], block).collect():
+            got.setdefault(r["case"], []).append((r["at"], r["n"], r["page"]))
+        for i, (counts, cap) in enumerate(cases):
+            assert [(n, page) for _, n, page in sorted(got[i])] == list(zip(counts, brute_pages(counts, cap)))
 
 
-def test_page_fold_matches_page_ends(spark):
-    cases = [([3, 1, 4, 1, 5, 9, 2, 6], 5), ([1] * 12, 4), ([10], 3), ([2, 2, 2], 100)]
-    rows = [(i, [(j, c) for j, c in enumerate(counts)], cap) for i, (counts, cap) in enumerate(cases)]
-    df = spark.createDataFrame(rows, "case int, hist array<struct<t:int,n:bigint>>, cap int")
-    got = {r["case"]: r["pages"] for r in df.select("case", page_fold(F.col("hist"), "n", F.col("cap")).alias("pages")).collect()}
-    for i, (counts, cap) in enumerate(cases):
-        assert got[i] == len(page_ends(counts, cap))
+def test_no_timestamps_have_no_pages(spark):
+    assert page_numbers(spark.createDataFrame([], "at timestamp_ntz, n bigint, cap bigint"), "at").collect() == []
 
 
 def test_doubles_print_in_plain_decimal_notation(spark):
@@ -105,20 +96,3 @@ def test_doubles_print_in_plain_decimal_notation(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(json_number(F.col("x"))).collect()]
     assert got == ["0.000159", "-0.000159", "36.0", "36.8219", "0.000015", "12345678.9", "0.0", "null"]
-
-
-def test_chunked_page_count_matches_page_ends(spark):
-    import random
-    from datetime import timedelta
-
-    from deltafeed.operators.paging import drain_page_count
-
-    rng = random.Random(3)
-    base = datetime(2024, 1, 1)
-    counts = [rng.randint(1, 6) for _ in range(80)]
-    hist = spark.createDataFrame(
-        [(base + timedelta(minutes=i), c) for i, c in enumerate(counts)], "updated_at timestamp_ntz, n bigint"
-    )
-    for cap, chunk in [(5, 7), (12, 9), (3, 100), (40, 11)]:
-        got = drain_page_count(hist, "updated_at", "n", datetime(2023, 1, 1), cap, chunk)
-        assert got == len(page_ends(counts, cap)), (cap, chunk)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import shutil
 from datetime import datetime, timedelta
@@ -14,7 +15,8 @@ from deltafeed.plans.incident_feed import FeedSources
 from deltafeed.schemas import SCHEMAS
 from deltafeed.sources.tables import Tables
 from deltafeed.streaming.cursor_stream import cursor_stream, read_receipt_stream, run_cursor_stream
-from deltafeed.streaming.incident_stream import incident_stream, read_change_stream, read_target
+from deltafeed.streaming.feed_stream import feed_stream, publish_batch, read_published
+from deltafeed.streaming.incident_stream import incident_stream, read_change_stream, read_target, write_batch
 from tests.builders import frame, report
 from tests.conftest import assert_same_rows, duck, duck_rows, sf_dir, spark_rows
 from deltafeed.plans import reference_sql
@@ -67,11 +69,11 @@ def test_incident_stream_restarts_without_loss_or_doubles(spark, scratch):
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
     src = FeedSources.from_tables(tables)
     land(parts[0], landing, "c1")
-    incident_stream(read_change_stream(spark, landing, files_per_batch=1), src, target, ckpt, buckets=4).awaitTermination()
+    incident_stream(read_change_stream(spark, landing, files_per_batch=1), src, target, ckpt, compact_every=2).awaitTermination()
     land(parts[1], landing, "c2")
     land(parts[2], landing, "c3")
-    incident_stream(read_change_stream(spark, landing, files_per_batch=1), src, target, ckpt, buckets=4).awaitTermination()
-    incident_stream(read_change_stream(spark, landing), src, target, ckpt, buckets=4).awaitTermination()
+    incident_stream(read_change_stream(spark, landing, files_per_batch=1), src, target, ckpt, compact_every=2).awaitTermination()
+    incident_stream(read_change_stream(spark, landing), src, target, ckpt, compact_every=2).awaitTermination()
     cols = ["id", "updated_at", "landed_at", "county_id", "nature_of_violence_id", "nature_of_violences", "survivor_statuses"]
     sql = reference_sql("incident_stream").rstrip().rstrip(";")
     expected = duck_rows(duck(folder), f"SELECT {', '.join(cols)} FROM ({sql})")
@@ -99,43 +101,73 @@ def test_older_version_landing_later_never_replaces_newer(spark, scratch):
     )
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
     land(newer, landing, "v1")
-    incident_stream(read_change_stream(spark, landing), src, target, ckpt, buckets=2).awaitTermination()
+    incident_stream(read_change_stream(spark, landing), src, target, ckpt, compact_every=1).awaitTermination()
     land(older, landing, "v2")
-    incident_stream(read_change_stream(spark, landing), src, target, ckpt, buckets=2).awaitTermination()
+    incident_stream(read_change_stream(spark, landing), src, target, ckpt, compact_every=1).awaitTermination()
     got = sorted((r["id"], r["status"]) for r in read_target(spark, target).collect())
     assert got == [(1, "new"), (2, "only")]
     assert schema is not None
 
 
-def test_feed_stream_publishes_each_batch_once(spark, scratch):
-    import json
+def test_a_write_that_stopped_is_not_seen_and_a_replay_adds_nothing(spark, scratch):
+    src = FeedSources.from_tables(Tables(spark, sf_dir("sf0.001")))
+    changes = Tables(spark, sf_dir("sf0.001"))["incident_report_changes"]
+    parts = split_by(changes, "landed_at", 3)
+    target = f"{scratch}/target"
+    for number, part in enumerate(parts):
+        write_batch(part, src, target, number, compact_every=2)
+    expected = spark_rows(read_target(spark, target))
+    read_target(spark, target).limit(50).write.parquet(f"{target}/rows/write=stopped")
+    for number in (1, 2):
+        write_batch(parts[number], src, target, number, compact_every=2)
+        assert_same_rows(spark_rows(read_target(spark, target)), expected)
 
-    from deltafeed.plans.incident_feed import feed_rows, finish
-    from deltafeed.streaming.feed_stream import feed_stream, read_published
-    from deltafeed.streaming.incident_stream import newest_versions
 
+def test_feed_stream_sends_each_report_only_newer_versions(spark, scratch):
     tables = Tables(spark, sf_dir("sf0.01"))
-    parts = split_by(tables["incident_report_changes"], "landed_at", 2)
-    landing, target, log, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/log", f"{scratch}/ckpt"
+    # Later versions land first in some parts, so that old ones arrive late.
+    parts = split_by(tables["incident_report_changes"].withColumn("shuffled", F.abs(F.hash("id", "landed_at")) % 1000), "shuffled", 3)
+    parts = [part.drop("shuffled") for part in parts]
+    landing, target, log, sent, ckpt = (f"{scratch}/{name}" for name in ("landing", "out", "log", "sent", "ckpt"))
     src = FeedSources.from_tables(tables)
-    land(parts[0], landing, "c1")
-    feed_stream(read_change_stream(spark, landing), src, target, log, ckpt).awaitTermination()
-    land(parts[1], landing, "c2")
-    feed_stream(read_change_stream(spark, landing), src, target, log, ckpt).awaitTermination()
-    feed_stream(read_change_stream(spark, landing), src, target, log, ckpt).awaitTermination()
+    for name, part in zip("abc", parts):
+        land(part, landing, name)
+        feed_stream(read_change_stream(spark, landing), src, target, log, sent, ckpt).awaitTermination()
+    feed_stream(read_change_stream(spark, landing), src, target, log, sent, ckpt).awaitTermination()
     published = read_published(spark, target).collect()
-    assert len({r["batch"] for r in published}) == 2
-    from collections import Counter
-
-    got = Counter((rec["id"], rec["updated_at"]) for r in published for rec in json.loads(r["body"])["data"])
-    expected = Counter()
-    for part in parts:
-        for row in finish(feed_rows(newest_versions(part), src)).collect():
-            stamp = row["updated_at"].strftime("%Y-%m-%dT%H:%M:%S.000Z") if row["updated_at"] else None
-            expected[(row["id"], stamp)] += 1
+    assert {r["batch"] for r in published} == {0, 1, 2}
+    got = {(r["batch"], rec["id"], rec["updated_at"]) for r in published for rec in json.loads(r["body"])["data"]}
+
+    expected, known, late = set(), {}, 0
+    for batch, part in enumerate(parts):
+        newest = {}
+        for r in part.collect():
+            version = (r["updated_at"] or datetime.min, r["landed_at"])
+            newest[r["id"]] = max(newest.get(r["id"], version), version)
+        for id, version in newest.items():
+            if id in known and version <= known[id]:
+                late += 1
+                continue
+            known[id] = version
+            stamp = None if version[0] == datetime.min else version[0].strftime("%Y-%m-%dT%H:%M:%S.000Z")
+            expected.add((batch, id, stamp))
+    assert late > 0
     assert got == expected
     receipts = spark.read.parquet(log).collect()
-    assert len(receipts) == 2 and sum(r["row_count"] for r in receipts) == sum(got.values())
+    assert len(receipts) == 3
+    assert sum(r["row_count"] for r in receipts) == sum(len(json.loads(r["body"])["data"]) for r in published)
+
+
+def test_a_replayed_batch_sends_the_same_envelopes(spark, scratch):
+    tables = Tables(spark, sf_dir("sf0.001"))
+    src = FeedSources.from_tables(tables)
+    parts = split_by(tables["incident_report_changes"], "landed_at", 3)
+    target, log, sent = f"{scratch}/out", f"{scratch}/log", f"{scratch}/sent"
+    for number, part in enumerate(parts):
+        publish_batch(part, src, target, log, sent, number, compact_every=2)
+    before = spark_rows(read_published(spark, target))
+    publish_batch(parts[2], src, target, log, sent, 2, compact_every=2)
+    assert_same_rows(spark_rows(read_published(spark, target)), before)
 
 
 def test_a_table_streams_the_same_from_one_file_and_from_a_folder(spark, scratch):
