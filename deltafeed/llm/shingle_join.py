@@ -47,6 +47,9 @@ TILE_BYTES = 4 << 20
 # Children of a node of the R-tree.
 FANOUT = 16
 
+# Shingles per group, at most, of the count vectors that stand for documents before their texts are looked at.
+POINT_SHINGLES = 2
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -79,15 +82,28 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return keys, np.searchsorted(texts, np.arange(len(offsets)))
 
 
+def count_vectors(keys: np.ndarray, firsts: np.ndarray, groups: int) -> np.ndarray:
+    """The number of shingles per group, one row for each set."""
+    n = len(firsts) - 1
+    at = owners(firsts) * groups + (mix(keys) >> np.uint64(32)).astype(np.int64) % groups
+    return np.bincount(at, minlength=n * groups).reshape(n, groups).astype(np.int32)
+
+
 def describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Per text, its number of shingles and two sums that tell different sets apart."""
+    """Per text, its number of shingles, two sums that tell different sets apart, and its count vector."""
     keys, firsts = shingle_sets(data, offsets)
     low, high = mix(keys), mix(keys ^ np.uint64(0x5851F42D4C957F2D))
     sums = np.zeros((2, len(keys) + 1), np.uint64)
     np.cumsum(low, out=sums[0, 1:])
     np.cumsum(high, out=sums[1, 1:])
     one, two = np.diff(sums[:, firsts], axis=1).view(np.int64)
-    return {"n_shingles": np.diff(firsts), "one": one, "two": two}
+    groups = np.array([max(16, 1 << int((n - 1) // POINT_SHINGLES).bit_length()) if n else 0 for n in np.diff(firsts)], np.int64)
+    bounds = np.concatenate([[0], np.cumsum(groups)])
+    owner = owners(firsts)
+    counts = np.bincount(bounds[owner] + (mix(keys) >> np.uint64(32)).astype(np.int64) % groups[owner], minlength=bounds[-1])
+    counts = np.minimum(counts, 255).astype(np.uint8)
+    points = [counts[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+    return {"n_shingles": np.diff(firsts), "one": one, "two": two, "point": pa.array(points, pa.binary())}
 
 
 def _levels(largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,13 +187,11 @@ def links_between(groups: np.ndarray, keys: np.ndarray, firsts: np.ndarray) -> t
     Documents that a link has connected are not compared any more.
     """
     sizes = np.diff(firsts)
-    n, places = len(sizes), 1 << max(4, int(sizes.mean() / 8).bit_length())
-    at = owners(firsts) * places + (mix(keys) >> np.uint64(32)).astype(np.int64) % places
-    counts = np.bincount(at, minlength=n * places).reshape(n, places).astype(np.int32)
+    counts = count_vectors(keys, firsts, 1 << max(4, int(sizes.mean() / 8).bit_length()))
     tree = CountTree(counts, sizes)
     groups = np.unique(groups, return_inverse=True)[1]
     left, right = [], []
-    for row in range(n):
+    for row in range(len(sizes)):
         own = keys[firsts[row] : firsts[row + 1]]
         for other in tree.search(counts[row], sizes[row]):
             if groups[other] != groups[row]:
@@ -201,7 +215,7 @@ def compare_with_hubs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("member").alias("id"), "hub", F.pmod(F.xxhash64("member"), F.col("tasks")).cast("int").alias("task")
     )
     hubs = tasks.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
-    sent = texts.join(members.unionByName(hubs).hint("shuffle_hash"), texts["doc_id"] == F.col("id"))
+    sent = texts.join(staged(texts.sparkSession, members.unionByName(hubs), "shingle-hubs"), texts["doc_id"] == F.col("id"))
     sent = sent.select("hub", "id", "text", "task").repartition("hub", "task")
     sent = sent.sortWithinPartitions("hub", "task", F.col("id") != F.col("hub"))
 
@@ -226,12 +240,27 @@ def compare_with_hubs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sent.mapInArrow(run, "hub bigint, member bigint")
 
 
-def compare_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
+def with_partner(rows: pa.Table) -> pa.Table:
+    """The documents of a bucket that may be linked with one of another component, as far as their points can tell.
+
+    Numbers of groups are powers of two, so longer points fold into the shortest.
+    """
+    points = [np.frombuffer(point, np.uint8) for point in rows.column("point").to_pylist()]
+    groups = min(map(len, points))
+    counts = np.stack([point.reshape(-1, groups).sum(axis=0, dtype=np.int32) for point in points])
+    sizes, groups = rows.column("n_shingles").to_numpy(), rows.column("component").to_numpy()
+    tree = CountTree(counts, sizes)
+    kept = [(groups[tree.search(counts[row], sizes[row])] != groups[row]).any() for row in range(len(rows))]
+    return rows.select(["bucket", "low", "high", "id", "component"]).filter(pa.array(kept))
+
+
+def compare_buckets(entries: DataFrame, texts: DataFrame, points: DataFrame) -> DataFrame:
     """The links (``hub``, ``member``) between documents of a bucket that are still in different components.
 
     ``entries`` has the ``bucket``, ``doc_id``, ``size`` and ``component`` of each
     document. Documents of a bucket's largest component are compared with the
     others but not with each other, and of buckets with the same documents one is enough.
+    Texts are only sent where the points of two documents allow a link.
     """
     each = [F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.bit_xor(F.xxhash64("doc_id")).alias("mixed")]
     parts = entries.groupBy("bucket", "component").agg(F.sum("size").alias("size"), *each)
@@ -252,7 +281,11 @@ def compare_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = dealt.where("tile <> partner").select(
         "bucket", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), F.col("doc_id").alias("id"), "component"
     )
-    sent = texts.join(dealt.hint("shuffle_hash"), texts["doc_id"] == F.col("id")).select("bucket", "low", "high", "id", "component", "text")
+    task = ["bucket", "low", "high"]
+    placed = dealt.join(points, dealt["id"] == points["doc_id"]).select(*task, "id", "component", "n_shingles", "point")
+    near = placed.groupBy(*task).applyInArrow(with_partner, "bucket bigint, low bigint, high bigint, id bigint, component bigint")
+    near = staged(texts.sparkSession, near, "shingle-partners")
+    sent = texts.join(near, texts["doc_id"] == F.col("id")).select(*task, "id", "component", "text")
 
     def run(rows: pa.Table) -> pa.Table:
         data, offsets = joined_bytes(rows.column("text").combine_chunks())
@@ -265,13 +298,18 @@ def compare_buckets(entries: DataFrame, texts: DataFrame) -> DataFrame:
         ids = rows.column("id").to_numpy()
         return pa.table({"hub": ids[left], "member": ids[right]})
 
-    return sent.groupBy("bucket", "low", "high").applyInArrow(run, "hub bigint, member bigint")
+    return sent.groupBy(*task).applyInArrow(run, "hub bigint, member bigint")
 
 
-def link_texts(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Components of linked documents, given the ``doc_id`` and ``text`` of one document for each set of shingles."""
-    columns = {"doc_id": texts["doc_id"], "size": F.octet_length(texts["text"])}
-    entries = map_texts(texts, columns, texts["text"], bucket_keys, "buckets array<bigint>")
+def link_texts(spark: SparkSession, texts: DataFrame, firsts: DataFrame, points: DataFrame) -> DataFrame:
+    """Components of linked documents among ``firsts``, the ``doc_id`` of one document for each set of shingles.
+
+    ``texts`` has the ``doc_id`` and ``text`` of these and other documents.
+    ``points`` has every document's ``n_shingles`` and count vector, ``point``.
+    """
+    distinct = texts.join(firsts, "doc_id", "left_semi")
+    columns = {"doc_id": distinct["doc_id"], "size": F.octet_length(distinct["text"])}
+    entries = map_texts(distinct, columns, distinct["text"], bucket_keys, "buckets array<bigint>")
     entries = entries.select("doc_id", "size", F.explode("buckets").alias("bucket")).repartition("bucket")
     shared = Window.partitionBy("bucket")
     entries = entries.select("*", F.min("doc_id").over(shared).alias("hub"), F.max("doc_id").over(shared).alias("last")).where("hub < last")
@@ -282,7 +320,7 @@ def link_texts(spark: SparkSession, texts: DataFrame) -> DataFrame:
     grouped = entries.join(groups, entries["doc_id"] == groups["node"], "left").select(
         "bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")
     )
-    more = staged(spark, compare_buckets(grouped, texts), "shingle-links")
+    more = staged(spark, compare_buckets(grouped, texts, points), "shingle-links")
     return groups if more.isEmpty() else components(spark, links.unionByName(more).toDF("a", "b"))
 
 
@@ -293,12 +331,12 @@ def join_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     included. Documents without words are linked with nothing. Every row of
     ``docs`` gives one row; doc_id must be a key. An empty table gives no rows.
     """
-    sets = map_texts(docs, {"doc_id": docs["doc_id"]}, docs["text"], describe, "n_shingles bigint, one bigint, two bigint")
+    sets = map_texts(docs, {"doc_id": docs["doc_id"]}, docs["text"], describe, "n_shingles bigint, one bigint, two bigint, point binary")
     sets = staged(spark, sets, "shingle-sets")
     alike = ["n_shingles", "one", "two"]
     copies = staged(spark, sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id")), "shingle-copies")
-    texts = docs.select("doc_id", "text").join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    groups = link_texts(spark, texts)
+    firsts = copies.select(F.col("first_id").alias("doc_id"))
+    groups = link_texts(spark, docs.select("doc_id", "text"), firsts, sets.select("doc_id", "n_shingles", "point"))
     named = copies.join(groups, F.col("first_id") == F.col("node"), "left").select(*alike, F.coalesce("component", "first_id").alias("c"))
     return sets.join(named, alike, "left").select("doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
 
