@@ -34,14 +34,20 @@ from deltafeed.session import run_dir
 PRIOR = 5.0
 ADDED = 0.1
 
+# Bits that tell contexts of two words apart inside a bucket of about one; one unknown context in 65,536 is mistaken.
+CONTEXT_BITS = 16
+
+EXACT_COUNTS = 128
+
 # Bytes of text whose counts go into one shard, and tokens counted at once in a task.
 SHARD_BYTES = 10 << 20
 COUNT_TOKENS = 1 << 21
 
-# Words are told apart by the upper 48 bits of their hashes.
+# Words are told apart by the upper 48 bits of their hashes, those of n-grams by the upper 40.
 WORD_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+GRAM_BITS = np.uint64(0xFFFFFFFFFF000000)
 
-BEGIN, END = np.uint64(1 << 16), np.uint64(2 << 16)
+BEGIN, END = np.uint64(1 << 24), np.uint64(2 << 24)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -67,15 +73,15 @@ def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _packed(words: np.ndarray) -> bytes:
-    return np.ascontiguousarray(words.view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Ascending numbers as their differences, byte by byte, so that the many zero bytes stand together."""
+    steps = np.diff(values, prepend=values[:1] * 0)
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
-    data = np.frombuffer(b"".join(part.as_buffer() for part in parts), np.uint8).reshape(-1, 6)
-    words = np.zeros((len(data), 8), np.uint8)
-    words[:, 2:] = data
-    return words.view(np.uint64).ravel()
+def _unpacked(data: pa.Scalar, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
 def after_first(values: np.ndarray, firsts: np.ndarray, beginning) -> np.ndarray:
@@ -93,7 +99,7 @@ def triple_hashes(earlier: np.ndarray, before: np.ndarray, tokens: np.ndarray) -
 def gather_counts(docs: DataFrame, shards: int, size: int) -> DataFrame:
     """Counts of words (``size`` 1) or triples (3) by shard; each task adds up what it can before it sends.
 
-    A row has its distinct words once, and its n-grams as numbers of these words.
+    A row has its distinct words once, and its n-grams, in order, as numbers of these words.
     """
 
     def packed(grams):
@@ -107,17 +113,23 @@ def gather_counts(docs: DataFrame, shards: int, size: int) -> DataFrame:
         for k in np.flatnonzero(np.diff(bounds)).tolist():
             part = order[bounds[k] : bounds[k + 1]]
             words, numbers = np.unique(grams[:, part], return_inverse=True)
-            kind = "u2" if len(words) <= 1 << 16 else "u4"
-            rows.append((k, _packed(words), numbers.astype(kind).tobytes(), counts[part].astype("u4").tobytes()))
-        kinds = [pa.int64(), *[pa.binary()] * 3]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "words", "grams", "counts"])
+            numbers = numbers.reshape(size, -1).astype("u2" if len(words) <= 1 << 16 else "u4")
+            order_ = np.argsort(numbers[0], kind="stable")
+            first, rest = numbers[0, order_], numbers[1:, order_]
+            rows.append((k, _packed(words), _packed(first), rest.tobytes(), counts[part][order_].astype("u4").tobytes()))
+        kinds = [pa.int64(), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "words", "firsts", "rests", "counts"])
 
     def run(batches):
+        # A worker that scored texts before lets go of that model's files.
+        _load.cache_clear()
         parts, held = [], 0
         for batch in batches:
             data, offsets = joined_bytes(batch.column(0))
             for lo, hi in chunks(offsets):
                 before, tokens, firsts = token_hashes(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
+                if size > 1:
+                    before, tokens = before & GRAM_BITS, tokens & GRAM_BITS
                 parts.append(np.stack([after_first(before, firsts, BEGIN), before, tokens][-size:]))
                 held += len(tokens)
                 if held >= COUNT_TOKENS:
@@ -126,22 +138,28 @@ def gather_counts(docs: DataFrame, shards: int, size: int) -> DataFrame:
         if held:
             yield packed(np.concatenate(parts, axis=1))
 
-    return docs.select("text").mapInArrow(run, "shard bigint, words binary, grams binary, counts binary")
+    return docs.select("text").mapInArrow(run, "shard bigint, words binary, firsts binary, rests binary, counts binary")
 
 
 def _gathered(rows: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a shard, one row for each of their places, and their counts."""
     grams, counts = [], []
-    for words, numbers, count in zip(*(rows.column(c) for c in ("words", "grams", "counts"))):
+    for words, firsts, rests, count in zip(*(rows.column(c) for c in ("words", "firsts", "rests", "counts"))):
         counts.append(np.frombuffer(count.as_buffer(), "u4").astype(np.int64))
-        numbers = numbers.as_buffer()
-        numbers = np.frombuffer(numbers, f"u{len(numbers) // (size * len(counts[-1]))}").reshape(size, -1)
-        grams.append(_unpacked([words])[numbers])
+        kind = f"u{len(firsts.as_buffer()) // len(counts[-1])}"
+        numbers = np.concatenate([_unpacked(firsts, kind), np.frombuffer(rests.as_buffer(), kind)]).reshape(size, -1)
+        grams.append(_unpacked(words, "u8")[numbers])
     return np.concatenate(grams, axis=1), np.concatenate(counts)
 
 
 def _coded(counts: np.ndarray, name: str) -> dict[str, np.ndarray]:
-    """Counts as numbers of their few distinct values."""
+    """Counts as numbers of their few distinct values.
+
+    Counts from EXACT_COUNTS on are quantised in steps of ten per cent, so that
+    one byte holds the number.
+    """
+    steps = np.round(np.log(np.maximum(counts, EXACT_COUNTS) / EXACT_COUNTS) / np.log(1.1))
+    counts = np.where(counts < EXACT_COUNTS, counts, (EXACT_COUNTS * 1.1**steps).astype(np.int64))
     values, codes = np.unique(counts, return_inverse=True)
     return {f"{name}_values": values, f"{name}_codes": codes.astype(np.min_scalar_type(len(values)))}
 
@@ -186,19 +204,19 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def _places(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and low part of hashes of which ``n`` are stored, about one to a bucket."""
+def _places(hashes: np.ndarray, n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and low part (``width`` bits) of hashes of which ``n`` are stored, about one to a bucket."""
     bits = max(1, int(n).bit_length())
-    return hashes >> np.uint64(64 - bits), hashes >> np.uint64(32 - bits) & np.uint64(0xFFFFFFFF)
+    return hashes >> np.uint64(64 - bits), hashes >> np.uint64(64 - width - bits) & np.uint64((1 << width) - 1)
 
 
-def _encode_hashes(sorted_hashes: np.ndarray) -> dict[str, np.ndarray]:
+def _encode_hashes(sorted_hashes: np.ndarray, width: int = 32) -> dict[str, np.ndarray]:
     n = len(sorted_hashes)
-    return elias_fano.encode(*_places(sorted_hashes, n), 1 << max(1, n.bit_length()))
+    return elias_fano.encode(*_places(sorted_hashes, n, width), 1 << max(1, n.bit_length()))
 
 
-def _find_hashes(part: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
-    buckets, lows = _places(hashes, len(part["low"]))
+def _find_hashes(part: dict[str, np.ndarray], hashes: np.ndarray, width: int = 32) -> np.ndarray:
+    buckets, lows = _places(hashes, len(part["low"]), width)
     return elias_fano.find(part, buckets.astype(np.int64), lows)
 
 
@@ -231,6 +249,7 @@ class Model:
 
     def gram_counts(self, earlier: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each triple's last two words, and all three, follow each other in the training texts."""
+        earlier, before, tokens = (words & GRAM_BITS for words in (earlier, before, tokens))
         pairs, triples = np.zeros((2, len(tokens)), np.int64)
         shard = shard_of(pair_hashes(before, tokens), self.shards)
         order = np.argsort(shard, kind="stable")
@@ -245,7 +264,7 @@ class Model:
             pairs[part] = _decoded(arrays, "pairs", at)
             known = np.flatnonzero(at >= 0)
             part, place = part[known], at[known] - elias_fano.begins(_part(arrays, "successors"), context[known])
-            longer = _find_hashes(_part(arrays, "longer"), pair_hashes(earlier[part], before[part]))
+            longer = _find_hashes(_part(arrays, "longer"), pair_hashes(earlier[part], before[part]), CONTEXT_BITS)
             triples[part] = _decoded(arrays, "triples", elias_fano.find(_part(arrays, "places"), longer, place))
         return pairs, triples
 
@@ -284,7 +303,7 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
         order = np.lexsort((place, of_longer))
         parts = {
             "contexts": _encode_hashes(contexts), "successors": elias_fano.encode(context, last[starts] >> np.uint64(32), len(contexts)),
-            "longer": _encode_hashes(longer), "places": elias_fano.encode(of_longer[order], place[order], len(longer)),
+            "longer": _encode_hashes(longer, CONTEXT_BITS), "places": elias_fano.encode(of_longer[order], place[order], len(longer)),
         }
         levels = {f"{name}_{k}": v for name, part in parts.items() for k, v in part.items()}
         _save(folder, f"grams-{shard}", levels | _coded(np.add.reduceat(counts, starts), "pairs") | _coded(counts[order], "triples"))
