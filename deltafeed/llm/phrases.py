@@ -1,15 +1,15 @@
 """Finds the phrases of two to four words whose words belong together.
 
-Phrases are counted by dynamic itemset counting. Documents are dealt into a few
-shards that are scanned one after another, round and round. Phrases of all
-lengths are counted side by side: as soon as both phrases that a longer one
+Frequent phrases are found by dynamic itemset counting. Documents are dealt into
+a few shards that are scanned one after another, round and round. Phrases of
+all lengths are counted side by side: as soon as both phrases that a longer one
 consists of have been seen often enough, the longer one is counted too, from
-the next shard on. Each phrase is counted for one full cycle, so its count is
-exact, and rare phrases beyond the first word are hardly ever counted.
+the next shard on, until it has been counted for one full cycle.
 
-Which phrases were seen often enough, and since which scan, is kept in a table
-of fixed size by their hash. Two phrases in one place of it can only make a
-longer phrase be counted that would not have to be; they change no count.
+These counts are kept by the phrases' hashes in a table of fixed size. Phrases
+that share a place can only look too frequent. A last scan therefore counts the
+phrases that look frequent exactly, by their text, and no others are ever
+shuffled.
 
 A phrase is scored by how often its parts occur without each other, at the
 weakest of its cuts. Phrases that mostly occur inside a longer one are left out.
@@ -38,10 +38,13 @@ COVERED_PERCENT = 80
 # Parts that the documents are dealt into; counting stops between them to take up longer phrases.
 SHARDS = 4
 
-# Places of the table of frequent phrases (one byte each), sent to every task.
+# Places of the table of counts (one byte each). The upper half is for phrases of MAX_WORDS words.
 PLACES = 1 << 24
 NEVER = 255
 
+# The table is summed up in parts of this many places.
+PART_PLACES = 1 << 15
+
 # Texts are counted in runs of about this many bytes before their phrases are shuffled.
 RUN_BYTES = 4 << 20
 
@@ -54,8 +57,6 @@ FOLDED = np.arange(256, dtype=np.uint8)
 FOLDED[ord("A") : ord("Z") + 1] += 32
 FOLDED[PIECE_END] = 0x20
 
-FOUND = "lang string, phrase string, words int, place int, n bigint"
-
 
 def _joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All words with one space between them, and where each begins."""
@@ -75,119 +76,150 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(taken)).cast(pa.string())
 
 
-def count_phrases(data: np.ndarray, offsets: np.ndarray, langs: pa.Array, since: np.ndarray, scan: int, shards: int) -> pa.Table:
-    """Occurrences, in a run of texts, of every phrase that scan number ``scan`` counts.
-
-    ``since`` is the table of frequent phrases: the scan from which on each
-    place's phrases count as frequent.
+class Phrases:
+    """All phrases in a run of texts, by their number of words."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: pa.Array):
+        self.langs = langs
+        self.data = FOLDED[data]
+        self.starts, self.ends, firsts = word_spans(self.data, offsets)
+        self.text = owners(firsts)
+        breaks = np.cumsum(PIECE_END[data])
+        new_piece = np.ones(len(self.starts), bool)
+        new_piece[1:] = (breaks[self.starts[1:]] != breaks[self.starts[:-1]]) | (self.text[1:] != self.text[:-1])
+        self.pieces = np.append(np.flatnonzero(new_piece), len(self.starts))
+        self.hashes = span_hashes(self.data, self.starts, self.ends)
+        codes = langs.dictionary_encode()
+        names, bounds = joined_bytes(codes.dictionary)
+        self.lang_hashes = span_hashes(names, bounds[:-1], bounds[1:])[codes.indices.to_numpy()]
+
+    def of(self, size: int, places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, place in a table of ``places`` and first word of every phrase of ``size`` words."""
+        keys, begins = windows(self.hashes, self.pieces, size)
+        keys = mix(keys + self.lang_hashes[self.text[begins]])
+        half = places // 2
+        place = (keys >> np.uint64(32)).astype(np.int64) % half
+        return keys, place + half if size == MAX_WORDS else place, begins
+
+
+def counted_places(phrases: Phrases, since: np.ndarray, scan: int, shards: int) -> np.ndarray:
+    """The places of all phrases that scan number ``scan`` counts.
+
+    ``since`` is the scan from which on the phrases of a place are frequent.
     """
-    folded = FOLDED[data]
-    starts, ends, firsts = word_spans(folded, offsets)
-    text = owners(firsts)
-    breaks = np.cumsum(PIECE_END[data])
-    new_piece = np.ones(len(starts), bool)
-    new_piece[1:] = (breaks[starts[1:]] != breaks[starts[:-1]]) | (text[1:] != text[:-1])
-    pieces = np.append(np.flatnonzero(new_piece), len(starts))
-    hashes = span_hashes(folded, starts, ends)
-    codes = langs.dictionary_encode()
-    lang_data, lang_offsets = joined_bytes(codes.dictionary)
-    lang_hashes = span_hashes(lang_data, lang_offsets[:-1], lang_offsets[1:])[codes.indices.to_numpy()]
-    joined, begins_at = _joined_words(folded, starts, ends)
-    tables, shorter = [], None
+    found, shorter = [], None
     for size in range(1, MAX_WORDS + 1):
-        keys, begins = windows(hashes, pieces, size)
-        if not len(begins):
-            break
-        keys = mix(keys + lang_hashes[text[begins]])
+        _, places, begins = phrases.of(size, len(since))
         if size == 1:
             counted = np.full(len(begins), scan < shards)
         else:
             active = np.maximum(shorter[begins], shorter[begins + 1]).astype(np.int64)
             counted = (active <= scan) & (scan < active + shards) & (active != NEVER)
-        places = (keys >> np.uint64(40)).astype(np.int64)
-        shorter = np.full(len(starts), NEVER, np.uint8)
+        found.append(places[counted])
+        shorter = np.full(len(phrases.starts) + 1, NEVER, np.uint8)
         shorter[begins] = since[places]
-        _, first, n = np.unique(keys[counted], return_index=True, return_counts=True)
-        first = np.flatnonzero(counted)[first]
-        begin = begins[first]
-        last = begin + size - 1
-        lengths = begins_at[last] + (ends - starts)[last] - begins_at[begin]
-        tables.append(pa.table({
-            "lang": langs.take(pa.array(text[begin])),
-            "phrase": _slices(joined, begins_at[begin], lengths),
-            "words": pa.array(np.full(len(first), size, np.int32)),
-            "place": pa.array(places[first].astype(np.int32)),
-            "n": pa.array(n),
-        }))
-    return pa.concat_tables(tables) if tables else None
-
-
-def scan_shard(docs: DataFrame, since, scan: int, shards: int) -> DataFrame:
-    """(lang, phrase, words, place, n) for the phrases that this scan counts in the documents of one shard."""
-
-    def run(batches):
+    return np.concatenate(found)
+
+
+def scan_shard(docs: DataFrame, since, scan: int, shards: int) -> np.ndarray:
+    """How often this scan saw the phrases of each place in the documents of one shard, up to 255.
+
+    Each task counts in a table of its own. The tables are summed up part by
+    part, so the Spark driver gets one of them, however large the shard is.
+    """
+    size = len(since.value)
+    part_places = min(PART_PLACES, size)
+
+    def count(batches):
+        totals = np.zeros(size, np.uint8)
         for batch in batches:
             data, offsets = joined_bytes(batch.column(1))
             for lo, hi in chunks(offsets, RUN_BYTES):
-                part = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-                found = count_phrases(*part, batch.column(0).slice(lo, hi - lo), since.value, scan, shards)
-                if found is not None:
-                    yield from found.to_batches()
+                phrases = Phrases(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], batch.column(0).slice(lo, hi - lo))
+                places, n = np.unique(counted_places(phrases, since.value, scan, shards), return_counts=True)
+                totals[places] = np.minimum(totals[places] + n, 255)
+        parts = totals.reshape(-1, part_places)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([parts[k].tobytes() for k in used], pa.binary())], names=["part", "counts"])
+
+    def add(tables: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.uint8).astype(np.int64) for c in tables.column("counts"))
+        return pa.table({"part": tables.column("part").slice(0, 1), "counts": pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())})
 
-    found = docs.select("lang", "text").mapInArrow(run, FOUND)
-    return found.groupBy("lang", "phrase", "words", "place").agg(F.sum("n").alias("n"))
+    schema = "part int, counts binary"
+    result = np.zeros((size // part_places, part_places), np.uint8)
+    for row in docs.select("lang", "text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
+        result[row["part"]] = np.frombuffer(row["counts"], np.uint8)
+    return result.ravel()
 
 
-def frequent_places(counts: DataFrame, min_count: int) -> np.ndarray:
-    """Flags the places of all phrases that occur at least ``min_count`` times.
+def frequent_places(texts: DataFrame, min_count: int, shards: int, places: int) -> np.ndarray:
+    """Flags the places, in a table of ``places``, of all phrases that occur at least ``min_count`` times.
 
-    The flags are gathered as bitmaps, so no more than PLACES bits reach the
-    Spark driver, however many phrases there are.
+    Some other places are flagged too.
     """
-    frequent = counts.groupBy("lang", "phrase", "place").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    at = F.col("place").cast("long") + 1
-    maps = frequent.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-    flags = np.zeros(PLACES, bool)
-    for row in maps.collect():
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        flags[(row["part"] - 1) * len(bits) : row["part"] * len(bits)] = bits
-    return flags
+    context = texts.sparkSession.sparkContext
+    since, totals = np.full(places, NEVER, np.uint8), np.zeros(places, np.uint8)
+    scan, end = 0, shards
+    while scan < end:
+        table = context.broadcast(since)
+        counts = scan_shard(texts.where(F.col("shard") == scan % shards), table, scan, shards)
+        totals += np.minimum(counts, 255 - totals)
+        table.destroy()
+        scan += 1
+        reached = (totals >= min(min_count, 255)) & (since == NEVER)
+        since[reached] = scan
+        if reached[: places // 2].any():
+            end = scan + shards
+    return since != NEVER
+
+
+def count_exactly(texts: DataFrame, flags: np.ndarray) -> DataFrame:
+    """(lang, phrase, words, n) of every phrase whose place is flagged; a phrase of no words counts all words."""
+    places = len(flags)
+    frequent = texts.sparkSession.sparkContext.broadcast(np.packbits(flags))
+
+    def count(batches):
+        flags = np.unpackbits(frequent.value, count=places).view(bool)
+        for batch in batches:
+            data, offsets = joined_bytes(batch.column(1))
+            for lo, hi in chunks(offsets, RUN_BYTES):
+                langs = batch.column(0).slice(lo, hi - lo)
+                phrases = Phrases(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], langs)
+                lengths = phrases.ends - phrases.starts
+                joined, word_at = _joined_words(phrases.data, phrases.starts, phrases.ends)
+                words = np.bincount(phrases.text, minlength=hi - lo)
+                yield pa.RecordBatch.from_arrays([langs, pa.array([""] * (hi - lo)), pa.array(np.zeros(hi - lo, np.int32)), pa.array(words)], names=names)
+                for size in range(1, MAX_WORDS + 1):
+                    keys, place, begins = phrases.of(size, places)
+                    keys, begins = keys[flags[place]], begins[flags[place]]
+                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+                    begin, last = begins[first], begins[first] + size - 1
+                    text = _slices(joined, word_at[begin], word_at[last] + lengths[last] - word_at[begin])
+                    sizes = pa.array(np.full(len(first), size, np.int32))
+                    yield pa.RecordBatch.from_arrays([langs.take(pa.array(phrases.text[begin])), text, sizes, pa.array(n)], names=names)
+
+    names = ["lang", "phrase", "words", "n"]
+    found = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, n bigint")
+    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(
-    spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS
+    spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS, places: int = PLACES
 ) -> DataFrame:
     """(lang, phrase, words, n): how often each phrase of up to four words occurs, if that is ``min_count`` or more.
 
-    Single words are all returned. Null texts count as empty, and documents
-    without a language share UNKNOWN_LANG. Repeated rows count again.
+    A row with no words counts all words of the language. Null texts count as
+    empty, and documents without a language share UNKNOWN_LANG. Repeated rows
+    count again.
     """
     path = run_dir(spark, "phrase-shards")
     lang = F.coalesce(docs["lang"], F.lit(UNKNOWN_LANG))
     dealt = F.pmod(F.xxhash64(docs["doc_id"], F.length(docs["text"])), F.lit(shards))
     docs.select(lang.alias("lang"), docs["text"], dealt.alias("shard")).where(docs["text"].isNotNull()).write.partitionBy("shard").parquet(path)
     texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-    since = np.full(PLACES, NEVER, np.uint8)
-    results, scan, end = [], 0, shards
-    while scan < end:
-        table = spark.sparkContext.broadcast(since)
-        found = scan_shard(texts.where(F.col("shard") == scan % shards), table, scan, shards)
-        results.append(staged(spark, found, "phrase-counts"))
-        table.unpersist()
-        # A phrase is only counted during one cycle, so its count so far lies in the last scans.
-        recent = results[-1]
-        for earlier in results[-shards:-1]:
-            recent = recent.unionByName(earlier)
-        reached = frequent_places(recent.where(F.col("words") < MAX_WORDS), min_count) & (since == NEVER)
-        scan += 1
-        if reached.any():
-            since[reached] = scan
-            end = scan + shards
-    counts = results[0]
-    for later in results[1:]:
-        counts = counts.unionByName(later)
-    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return staged(spark, counts.where((F.col("words") == 1) | (F.col("n") >= min_count)), "phrase-counts")
+    counts = count_exactly(texts, frequent_places(texts, min_count, shards, places))
+    return staged(spark, counts.where((F.col("words") == 0) | (F.col("n") >= min_count)), "phrase-counts")
 
 
 def _part(first, count):
@@ -196,7 +228,8 @@ def _part(first, count):
 
 
 def collocations(
-    spark: SparkSession, docs: DataFrame, per_lang: int = PHRASES_PER_LANG, min_count: int = MIN_COUNT, shards: int = SHARDS
+    spark: SparkSession, docs: DataFrame, per_lang: int = PHRASES_PER_LANG, min_count: int = MIN_COUNT, shards: int = SHARDS,
+    places: int = PLACES,
 ) -> DataFrame:
     """The ``per_lang`` best phrases of each language, ranked by score.
 
@@ -205,10 +238,10 @@ def collocations(
     floor(2,000,000 a / (l + r)). Ties go to the more frequent phrase, then to
     the first in byte order. An empty table gives no rows.
     """
-    counts = phrase_counts(spark, docs, min_count, shards)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = phrase_counts(spark, docs, min_count, shards, places)
+    totals = counts.where("words = 0").select("lang", "n")
     candidates = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.split("phrase", " ").alias("parts"))
-    frequent = counts.where((F.col("words") < MAX_WORDS) & (F.col("n") >= min_count))
+    frequent = counts.where(F.col("words").between(1, MAX_WORDS - 1))
     left, right = (
         frequent.select(F.col("lang"), F.col("phrase").alias(f"{side}_part"), F.col("n").alias(side)) for side in ("l", "r")
     )

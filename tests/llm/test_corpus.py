@@ -244,9 +244,17 @@ def test_weak_labels_drop_junk_and_keep_prose(spark, empty):
 
 
 def test_remembered_token_ids_equal_plain_encoding(monkeypatch):
-    tokenizer, _ = tokens.load(TOKENIZER)
+    tokenizer = tokens.load(TOKENIZER).whole
     monkeypatch.setattr(tokens, "MAX_KNOWN_RUNS", 3)
     for texts in (["", " ", "a b  c", "x\n\ny "], ["a b", None, "é\xa0 b"], [""], ["a b c d e f"], ["c d"]):
         ids, firsts = tokens.encode(TOKENIZER, *joined_bytes(pa.array(texts, pa.string())))
         found = [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])]
         assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_special_tokens_inside_texts_get_their_own_ids():
+    plain = Tokenizer.from_file(TOKENIZER)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "a <| b |> c", "x<|endoftext|>y z", "a  b", "plain words"]
+    data, offsets = joined_bytes(pa.array(texts))
+    ids, firsts = tokens.encode(TOKENIZER, data, offsets)
+    assert [list(ids[a:b]) for a, b in zip(firsts, firsts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]

@@ -67,18 +67,17 @@ def test_phrases_equal_a_full_count(spark, seed, shards, min_count, per_lang):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
-def test_crowded_places_change_no_count(spark, monkeypatch):
-    """With a table of all but one place taken, longer phrases are counted from the start, and just as often."""
+def test_crowded_places_change_no_count(spark):
+    """With only a few places, most phrases look frequent, and the result is the same."""
     rows = made_up_rows(4)
     docs = spark.createDataFrame([(k, t, lang, 1, "") for k, (t, lang) in enumerate(rows)], SCHEMA)
-    exact = phrases.frequent_places
-    monkeypatch.setattr(phrases, "frequent_places", lambda counts, least: exact(counts, least) | True)
-    assert sorted(tuple(r) for r in phrases.collocations(spark, docs, 100, 9).collect()) == brute(rows, 100, 9)
+    for places in (2, 64, 1 << 16):
+        assert sorted(tuple(r) for r in phrases.collocations(spark, docs, 100, 9, places=places).collect()) == brute(rows, 100, 9)
 
 
 def test_scores_beyond_64_bits_stay_exact(spark, monkeypatch):
     a, l, r = 3 * 10**13 + 1, 7 * 10**13, 6 * 10**13 + 11
-    counts = spark.createDataFrame([("en", "b", 1, l), ("en", "c", 1, r), ("en", "b c", 2, a)], "lang string, phrase string, words int, n bigint")
+    counts = spark.createDataFrame([("en", "", 0, l + r), ("en", "b", 1, l), ("en", "c", 1, r), ("en", "b c", 2, a)], "lang string, phrase string, words int, n bigint")
     monkeypatch.setattr(phrases, "phrase_counts", lambda *_: counts)
     (row,) = phrases.collocations(spark, None).collect()
     assert (row["score"], row["a"], row["l"], row["r"], row["n"]) == (2_000_000 * a // (l + r), a, l, r, l + r)
