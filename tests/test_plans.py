@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from deltafeed.plans import audits, extracts, geography, incident_feed, metadata, versions
+from deltafeed.plans import audits, extracts, geography, incident_feed, mart, metadata, versions
 from tests.conftest import sf_dir
 
 BATCH_JOBS = {
@@ -34,6 +34,9 @@ BATCH_JOBS = {
     "drain_metadata": metadata.run_drain_metadata,
     "project_by_spec": metadata.run_project_by_spec,
     "latest_incident_versions": versions.run_latest_incident_versions,
+    "landing_reconciliation": versions.run_landing_reconciliation,
+    "report_mart": mart.run_report_mart,
+    "violence_statistics": mart.run_violence_statistics,
     "missed_child_edits": audits.run_missed_child_edits,
     "feed_lag": audits.run_feed_lag,
     "never_sent_rows": audits.run_never_sent_rows,
