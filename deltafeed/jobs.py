@@ -6,7 +6,7 @@ Jobs that publish, drain, merge or stream write under a fresh run folder of
 
 from __future__ import annotations
 
-from deltafeed.plans import audits, extracts, geography, incident_feed, mart, metadata, publish, versions
+from deltafeed.plans import audits, extracts, geography, incident_feed, mart, metadata, monitoring, protection, publish, versions
 from deltafeed.streaming import cursor_stream, feed_stream, incident_stream
 
 JOBS = {
@@ -44,6 +44,10 @@ JOBS = {
     "landing_reconciliation": versions.run_landing_reconciliation,
     "report_mart": mart.run_report_mart,
     "violence_statistics": mart.run_violence_statistics,
+    "status_stay_times": monitoring.run_status_stay_times,
+    "weekly_surge_watch": monitoring.run_weekly_surge_watch,
+    "erasure_notices": protection.run_erasure_notices,
+    "anonymous_case_release": protection.run_anonymous_case_release,
     "missed_child_edits": audits.run_missed_child_edits,
     "page_tie_loss": audits.run_page_tie_loss,
     "feed_lag": audits.run_feed_lag,

@@ -58,6 +58,16 @@ def merge_versions(current: DataFrame, changes: DataFrame, key: str, columns: li
     return newest_per_key(_all_versions(current, changes, columns), key, order, columns)
 
 
+def _one_per_time(versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    order = F.struct("_landed", "_landed_at", F.struct(*columns))
+    return versions.groupBy(key, "updated_at").agg(F.max_by(F.struct(*columns), order).alias("_v")).select("_v.*")
+
+
+def distinct_versions(current: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The versions of ``dated_versions``, without the time until which they were valid."""
+    return _one_per_time(_all_versions(current, changes, columns).where(F.col("updated_at").isNotNull()), key, columns)
+
+
 def dated_versions(current: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Every version of every key with ``valid_to``, the update time of the version after it.
 
@@ -72,13 +82,7 @@ def dated_versions(current: DataFrame, changes: DataFrame, key: str, columns: li
     """
     month = F.trunc(F.col("updated_at").cast("date"), "month")
     versions = _all_versions(current, changes, columns).where(F.col("updated_at").isNotNull())
-    order = F.struct("_landed", "_landed_at", F.struct(*columns))
-    kept = (
-        versions.groupBy(key, "updated_at")
-        .agg(F.max_by(F.struct(*columns), order).alias("_v"))
-        .select("_v.*")
-        .withColumn("_month", month)
-    )
+    kept = _one_per_time(versions, key, columns).withColumn("_month", month)
     later = Window.partitionBy(key).orderBy("_month")
     months = (
         versions.groupBy(key, month.alias("_month"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from deltafeed.plans import audits, extracts, geography, incident_feed, mart, metadata, versions
+from deltafeed.plans import audits, extracts, geography, incident_feed, mart, metadata, monitoring, protection, versions
 from tests.conftest import sf_dir
 
 BATCH_JOBS = {
@@ -37,6 +37,9 @@ BATCH_JOBS = {
     "landing_reconciliation": versions.run_landing_reconciliation,
     "report_mart": mart.run_report_mart,
     "violence_statistics": mart.run_violence_statistics,
+    "status_stay_times": monitoring.run_status_stay_times,
+    "weekly_surge_watch": monitoring.run_weekly_surge_watch,
+    "erasure_notices": protection.run_erasure_notices,
     "missed_child_edits": audits.run_missed_child_edits,
     "feed_lag": audits.run_feed_lag,
     "never_sent_rows": audits.run_never_sent_rows,
