@@ -50,6 +50,9 @@ FANOUT = 16
 # Shingles per group, at most, of the count vectors that stand for documents before their texts are looked at.
 POINT_SHINGLES = 2
 
+# Buckets that a document names, smallest first, so that two documents need not be compared in each bucket they share.
+NAMED_BUCKETS = 8
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -244,13 +247,25 @@ def with_partner(rows: pa.Table) -> pa.Table:
     """The documents of a bucket that may be linked with one of another component, as far as their points can tell.
 
     Numbers of groups are powers of two, so longer points fold into the shortest.
+    Two documents that both name a smaller bucket are left to that one. The
+    smallest bucket that they share therefore always compares them.
     """
     points = [np.frombuffer(point, np.uint8) for point in rows.column("point").to_pylist()]
     groups = min(map(len, points))
     counts = np.stack([point.reshape(-1, groups).sum(axis=0, dtype=np.int32) for point in points])
     sizes, groups = rows.column("n_shingles").to_numpy(), rows.column("component").to_numpy()
+    bucket = rows.column("bucket")[0].as_py()
+    named = np.full((len(rows), NAMED_BUCKETS), bucket)
+    for row, buckets in enumerate(rows.column("named").to_pylist()):
+        named[row, : len(buckets)] = buckets
     tree = CountTree(counts, sizes)
-    kept = [(groups[tree.search(counts[row], sizes[row])] != groups[row]).any() for row in range(len(rows))]
+    kept = np.zeros(len(rows), bool)
+    for row in range(len(rows)):
+        others = tree.search(counts[row], sizes[row])
+        others = others[groups[others] != groups[row]]
+        for smaller in named[row][named[row] < bucket]:
+            others = others[(named[others] != smaller).all(axis=1)]
+        kept[row] = len(others) > 0
     return rows.select(["bucket", "low", "high", "id", "component"]).filter(pa.array(kept))
 
 
@@ -273,16 +288,19 @@ def compare_buckets(entries: DataFrame, texts: DataFrame, points: DataFrame) ->
         F.ceil((F.col("first.size") - F.col("first.main.size")) / TILE_BYTES).alias("others"),
         F.ceil(F.col("first.main.size") / TILE_BYTES).alias("mains"),
     )
+    entries = staged(texts.sparkSession, entries.select("bucket", "doc_id", "component").join(apart, "bucket"), "shingle-apart")
+    named = entries.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("bucket")), 1, NAMED_BUCKETS).alias("named"))
+    points = points.join(named, "doc_id")
     # Tiles of the other components come first. They meet every tile; those of the largest component meet only them.
     is_main, mixed = F.col("component") == F.col("main"), F.xxhash64("doc_id")
     tile = F.when(is_main, F.col("others") + F.pmod(mixed, "mains")).otherwise(F.pmod(mixed, "others"))
     last = F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))
-    dealt = entries.join(apart, "bucket").withColumn("tile", tile).withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
+    dealt = entries.withColumn("tile", tile).withColumn("partner", F.explode(F.sequence(F.lit(0), last)))
     dealt = dealt.where("tile <> partner").select(
         "bucket", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), F.col("doc_id").alias("id"), "component"
     )
     task = ["bucket", "low", "high"]
-    placed = dealt.join(points, dealt["id"] == points["doc_id"]).select(*task, "id", "component", "n_shingles", "point")
+    placed = dealt.join(points, dealt["id"] == points["doc_id"]).select(*task, "id", "component", "n_shingles", "point", "named")
     near = placed.groupBy(*task).applyInArrow(with_partner, "bucket bigint, low bigint, high bigint, id bigint, component bigint")
     near = staged(texts.sparkSession, near, "shingle-partners")
     sent = texts.join(near, texts["doc_id"] == F.col("id")).select(*task, "id", "component", "text")
