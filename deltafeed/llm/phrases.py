@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deltafeed.llm.staging import staged
@@ -48,6 +48,9 @@ PART_PLACES = 1 << 15
 # Texts are counted in runs of about this many bytes before their phrases are shuffled.
 RUN_BYTES = 4 << 20
 
+# A task counts about this many bytes of text. Frequent phrases are sent once per task, so small tasks would send them often.
+TASK_BYTES = 64 << 20
+
 # Phrases end at these characters; spaces and tabs only part words.
 PIECE_END = np.zeros(256, bool)
 PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -153,17 +156,17 @@ def scan_shard(docs: DataFrame, since, scan: int, shards: int) -> np.ndarray:
     return result.ravel()
 
 
-def frequent_places(texts: DataFrame, min_count: int, shards: int, places: int) -> np.ndarray:
+def frequent_places(texts: DataFrame, min_count: int, shards: int, places: int, tasks: int) -> np.ndarray:
     """Flags the places, in a table of ``places``, of all phrases that occur at least ``min_count`` times.
 
-    Some other places are flagged too.
+    Some other places are flagged too. Each shard is counted by up to ``tasks`` tasks.
     """
     context = texts.sparkSession.sparkContext
     since, totals = np.full(places, NEVER, np.uint8), np.zeros(places, np.uint8)
     scan, end = 0, shards
     while scan < end:
         table = context.broadcast(since)
-        counts = scan_shard(texts.where(F.col("shard") == scan % shards), table, scan, shards)
+        counts = scan_shard(texts.where(F.col("shard") == scan % shards).coalesce(tasks), table, scan, shards)
         totals += np.minimum(counts, 255 - totals)
         table.destroy()
         scan += 1
@@ -216,9 +219,12 @@ def phrase_counts(
     path = run_dir(spark, "phrase-shards")
     lang = F.coalesce(docs["lang"], F.lit(UNKNOWN_LANG))
     dealt = F.pmod(F.xxhash64(docs["doc_id"], F.length(docs["text"])), F.lit(shards))
-    docs.select(lang.alias("lang"), docs["text"], dealt.alias("shard")).where(docs["text"].isNotNull()).write.partitionBy("shard").parquet(path)
+    size = Observation()
+    rows = docs.select(lang.alias("lang"), docs["text"], dealt.alias("shard")).where(docs["text"].isNotNull())
+    rows.observe(size, F.sum(F.octet_length("text")).alias("bytes")).write.partitionBy("shard").parquet(path)
     texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-    counts = count_exactly(texts, frequent_places(texts, min_count, shards, places))
+    tasks = 1 + (size.get["bytes"] or 0) // TASK_BYTES
+    counts = count_exactly(texts.coalesce(tasks), frequent_places(texts, min_count, shards, places, 1 + tasks // shards))
     return staged(spark, counts.where((F.col("words") == 0) | (F.col("n") >= min_count)), "phrase-counts")
 
 
