@@ -41,8 +41,8 @@ SHARED_PERCENT = 85
 # Documents compared with one hub in one task.
 MEMBERS_PER_TASK = 500
 
-# A bucket's documents are dealt into tiles of about this many bytes; a task holds two tiles.
-TILE_BYTES = 4 << 20
+# A bucket's documents are dealt into tiles of about this many KiB; a task holds two tiles.
+TILE_KIB = 4 << 10
 
 # Children of a node of the R-tree.
 FANOUT = 16
@@ -50,6 +50,9 @@ FANOUT = 16
 # Shingles per group, at most, of the count vectors that stand for documents before their texts are looked at.
 POINT_SHINGLES = 2
 
+# Buckets are told apart by 48 bits. Should two coincide, their documents only share a tree.
+BUCKET_SHIFT = np.uint64(16)
+
 # Buckets that a document names, smallest first, so that two documents need not be compared in each bucket they share.
 NAMED_BUCKETS = 8
 
@@ -153,7 +156,7 @@ def bucket_keys(data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     found, found_text = np.concatenate(found), np.concatenate(found_text)
     order = np.argsort(found_text, kind="stable")
     bounds = np.searchsorted(found_text[order], np.arange(len(offsets))).astype(np.int32)
-    return {"buckets": pa.ListArray.from_arrays(pa.array(bounds), pa.array(found[order].view(np.int64)))}
+    return {"buckets": pa.ListArray.from_arrays(pa.array(bounds), pa.array((found[order] >> BUCKET_SHIFT).view(np.int64)))}
 
 
 def linked(shared, left, right):
@@ -285,8 +288,8 @@ def compare_buckets(entries: DataFrame, texts: DataFrame, points: DataFrame) ->
     ).where("parts > 1")
     apart = apart.groupBy("n", "least", "most", "mixed").agg(F.min(F.struct("bucket", "main", "size")).alias("first")).select(
         "first.bucket", F.col("first.main.component").alias("main"),
-        F.ceil((F.col("first.size") - F.col("first.main.size")) / TILE_BYTES).alias("others"),
-        F.ceil(F.col("first.main.size") / TILE_BYTES).alias("mains"),
+        F.ceil((F.col("first.size") - F.col("first.main.size")) / TILE_KIB).alias("others"),
+        F.ceil(F.col("first.main.size") / TILE_KIB).alias("mains"),
     )
     entries = staged(texts.sparkSession, entries.select("bucket", "doc_id", "component").join(apart, "bucket"), "shingle-apart")
     named = entries.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("bucket")), 1, NAMED_BUCKETS).alias("named"))
@@ -319,14 +322,15 @@ def compare_buckets(entries: DataFrame, texts: DataFrame, points: DataFrame) ->
     return sent.groupBy(*task).applyInArrow(run, "hub bigint, member bigint")
 
 
-def link_texts(spark: SparkSession, texts: DataFrame, firsts: DataFrame, points: DataFrame) -> DataFrame:
-    """Components of linked documents among ``firsts``, the ``doc_id`` of one document for each set of shingles.
+def link_texts(spark: SparkSession, texts: DataFrame, left_out: DataFrame, points: DataFrame) -> DataFrame:
+    """Components of linked documents among those that are not ``left_out``.
 
-    ``texts`` has the ``doc_id`` and ``text`` of these and other documents.
+    ``texts`` has the ``doc_id`` and ``text`` of all documents. ``left_out`` has the
+    ``doc_id`` of those without shingles and of all but one for each set of shingles.
     ``points`` has every document's ``n_shingles`` and count vector, ``point``.
     """
-    distinct = texts.join(firsts, "doc_id", "left_semi")
-    columns = {"doc_id": distinct["doc_id"], "size": F.octet_length(distinct["text"])}
+    distinct = texts.join(left_out, "doc_id", "left_anti")
+    columns = {"doc_id": distinct["doc_id"], "size": F.ceil(F.octet_length(distinct["text"]) / 1024)}
     entries = map_texts(distinct, columns, distinct["text"], bucket_keys, "buckets array<bigint>")
     entries = entries.select("doc_id", "size", F.explode("buckets").alias("bucket")).repartition("bucket")
     shared = Window.partitionBy("bucket")
@@ -353,8 +357,9 @@ def join_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = staged(spark, sets, "shingle-sets")
     alike = ["n_shingles", "one", "two"]
     copies = staged(spark, sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id")), "shingle-copies")
-    firsts = copies.select(F.col("first_id").alias("doc_id"))
-    groups = link_texts(spark, docs.select("doc_id", "text"), firsts, sets.select("doc_id", "n_shingles", "point"))
+    # Usually few documents are copies, so their ids are a smaller table to join with the texts than all others'.
+    left_out = staged(spark, sets.join(copies, alike, "left").where("first_id IS NULL OR doc_id <> first_id").select("doc_id"), "shingle-left-out")
+    groups = link_texts(spark, docs.select("doc_id", "text"), left_out, sets.select("doc_id", "n_shingles", "point"))
     named = copies.join(groups, F.col("first_id") == F.col("node"), "left").select(*alike, F.coalesce("component", "first_id").alias("c"))
     return sets.join(named, alike, "left").select("doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
 

@@ -56,9 +56,9 @@ def made_up_rows(seed):
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("seed, tile", [(1, 4 << 20), (2, 4000), (3, 4 << 20)])
+@pytest.mark.parametrize("seed, tile", [(1, 4 << 10), (2, 4), (3, 4 << 10)])
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, seed, tile):
-    monkeypatch.setattr(shingle_join, "TILE_BYTES", tile)
+    monkeypatch.setattr(shingle_join, "TILE_KIB", tile)
     monkeypatch.setattr(shingle_join, "MEMBERS_PER_TASK", 5)
     rows = made_up_rows(seed)
     docs = spark.createDataFrame([(*row, 1, "clash", 2) for row in rows], SCHEMA).repartition(3)
