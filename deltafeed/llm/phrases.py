@@ -46,10 +46,10 @@ NEVER = 255
 PART_PLACES = 1 << 15
 
 # Texts are counted in runs of about this many bytes before their phrases are shuffled.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 # A task counts about this many bytes of text. Frequent phrases are sent once per task, so small tasks would send them often.
-TASK_BYTES = 64 << 20
+TASK_BYTES = 32 << 20
 
 # Phrases end at these characters; spaces and tabs only part words.
 PIECE_END = np.zeros(256, bool)
