@@ -92,7 +92,8 @@ def test_no_timestamps_have_no_pages(spark):
 def test_doubles_print_in_plain_decimal_notation(spark):
     from deltafeed.functions.json import json_number
 
-    values = [0.000159, -0.000159, 36.0, 36.8219, 1.5e-5, 12345678.9, 0.0, None]
+    values = [0.000159, -0.000159, 36.0, 36.8219, 1.5e-5, 12345678.9, 0.0, None, 1.5e-25, 1.25e22, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(json_number(F.col("x"))).collect()]
-    assert got == ["0.000159", "-0.000159", "36.0", "36.8219", "0.000015", "12345678.9", "0.0", "null"]
+    tiny, huge = "0." + "0" * 24 + "15", "125" + "0" * 20
+    assert got == ["0.000159", "-0.000159", "36", "36.8219", "0.000015", "12345678.9", "0", "null", tiny, huge, "null"]
