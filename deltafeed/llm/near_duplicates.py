@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deltafeed.llm.components import components
@@ -233,14 +233,14 @@ def link_texts(spark: SparkSession, texts: DataFrame, signed: DataFrame) -> Data
     return groups if more.isEmpty() else components(spark, links.unionByName(more).toDF("a", "b"))
 
 
-def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group_id``, the least doc_id among the document and its (near) duplicates.
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
-    Every row of ``docs`` gets one row. Equal texts always share a group, null
-    and empty ones too. An empty table gives no rows; other columns are not read.
-    """
+
+def _grouped(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``digest`` of the text and ``group_id`` of every row."""
     text = F.coalesce(docs["text"], F.lit(""))
-    columns = {"doc_id": docs["doc_id"], "digest": F.unhex(F.md5(text)), "size": F.octet_length(text).cast("long")}
+    columns = {"doc_id": docs["doc_id"], "digest": _digest(docs["text"]), "size": F.octet_length(text).cast("long")}
     signed = map_texts(docs, columns, docs["text"], band_keys, "bands array<bigint>")
     signed = staged(spark, signed, "near-duplicate-signatures")
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -249,14 +249,32 @@ def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     named = copies.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_id").alias("group_id")
     )
-    return signed.join(named, "digest").select("doc_id", "group_id")
+    return signed.join(named, "digest").select("doc_id", "digest", "group_id")
+
+
+def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group_id``, the least doc_id among the document and its (near) duplicates.
+
+    Every row of ``docs`` gets one row. Equal texts always share a group, null
+    and empty ones too. An empty table gives no rows; other columns are not read.
+    """
+    return _grouped(spark, docs).drop("digest")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate with a smaller doc_id in their group."""
-    groups = group_documents(spark, docs.select("doc_id", "text"))
-    others = groups.where("doc_id <> group_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(others.hint("shuffle_hash"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """The rows of ``docs`` without those that have a near duplicate with a smaller doc_id in their group.
+
+    Of rows with the same doc_id and text, any one stays. Different texts under
+    one doc_id are judged apart; if they are alike, both may stay.
+    """
+    groups = _grouped(spark, docs.select("doc_id", "text"))
+    others = groups.where("doc_id <> group_id").select("doc_id", "digest").hint("shuffle_hash")
+    same = (docs["doc_id"] == others["doc_id"]) & (_digest(docs["text"]) == others["digest"])
+    kept = docs.join(others, same, "left_anti")
+    if groups.where("doc_id = group_id").groupBy("doc_id", "digest").count().where("count > 1").isEmpty():
+        return kept
+    digest = "_".join(["digest", *docs.columns])
+    return kept.withColumn(digest, _digest(F.col("text"))).dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
