@@ -28,9 +28,6 @@ from deltafeed.session import ensure_checkpoint_dir
 # Labelled documents to learn from; more are thinned out by a hash of their id.
 MAX_LABELLED = 20_000
 
-# Terms and exception phrases to keep, by weight.
-MAX_TERMS = 10_000
-
 # Documents that an exception phrase must occur in.
 MIN_EXCEPTION_DOCS = 3
 
@@ -72,12 +69,24 @@ def matches(automaton: ahocorasick.Automaton, text: str) -> Iterator[tuple[int,
             yield start, last + 1, term
 
 
+def word_before(text: str, end: int) -> str | None:
+    """The last whole word before ``end``, looked for in windows that double until they hold its start."""
+    width = 40
+    while True:
+        low = max(0, end - width)
+        words = list(WORD.finditer(text, low, end))
+        # Signs join the parts of a word, so only something else in front shows that the word is whole.
+        if low == 0 or (words and text[low : words[-1].start()].strip("@$!|")):
+            return words[-1].group() if words else None
+        width *= 2
+
+
 def phrases(text: str, start: int, end: int) -> list[str]:
     """The term between ``start`` and ``end`` with the word before it and with the word after it."""
     term = text[start:end].translate(FOLDED)
-    before = WORD.findall(text[max(0, start - 40) : start])[-1:]
-    after = WORD.findall(text[end : end + 40])[:1]
-    return [f"{w.translate(FOLDED)} {term}" for w in before] + [f"{term} {w.translate(FOLDED)}" for w in after]
+    before, after = word_before(text, start), WORD.search(text, end)
+    found = [f"{before.translate(FOLDED)} {term}"] if before else []
+    return found + [f"{term} {after.group().translate(FOLDED)}"] if after else found
 
 
 def automaton_of(lexicon: Lexicon) -> ahocorasick.Automaton:
@@ -130,7 +139,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """A lexicon from the documents that ``labels`` (doc_id, toxic) names.
 
     Null labels are left out. Without any toxic or any clean document there are
-    no terms, and every text gets the share of toxic labels as its score.
+    no terms, and every text gets about the share of toxic labels as its score;
+    without any label at all that is a third. The lexicon holds every term and
+    phrase that passes its test, so only the labelled documents bound its size.
     """
     labels = labels.where("toxic is not null").select(F.col("doc_id").alias("labelled_id"), "toxic")
     share = min(1.0, MAX_LABELLED / max(1, labels.count()))
@@ -140,7 +151,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     toxic, n = labelled.agg(F.sum("toxic"), F.count("*")).first()
     toxic = toxic or 0
     if not 0 < toxic < n:
-        return Lexicon({}, frozenset(), offset=math.log((toxic + 0.5) / (n - toxic + 0.5)))
+        return Lexicon({}, frozenset(), offset=math.log((toxic + 0.5) / (n - toxic + 1)))
 
     counts = _per_document(labelled, lambda text: (w.translate(FOLDED) for w in WORD.findall(text) if len(w) > 2)).checkpoint()
     expected = F.col("docs") * F.lit(toxic / n)
@@ -151,7 +162,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     # So many terms are tried that chance alone gives gains up to the log of their number.
     least = math.log(max(2, counts.count()))
     terms = counts.withColumn("docs", F.col("toxic") + F.col("clean")).where((F.col("toxic") > expected) & (gain > least))
-    terms = terms.select("term", weight.alias("weight")).orderBy(F.desc("weight"), "term").limit(MAX_TERMS)
+    terms = terms.select("term", weight.alias("weight"))
     lexicon = Lexicon({row.term: row.weight for row in terms.collect()}, frozenset())
 
     def phrases_of(text):
@@ -159,7 +170,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         return (p for start, end, _ in matches(automaton, text) for p in phrases(text, start, end)) if lexicon.weights else ()
 
     harmless = _per_document(labelled, phrases_of).where((F.col("clean") >= MIN_EXCEPTION_DOCS) & (F.col("clean") * toxic > F.col("toxic") * (n - toxic)))
-    harmless = harmless.orderBy(F.desc("clean"), "term").limit(MAX_TERMS)
     lexicon = Lexicon(lexicon.weights, frozenset(row.term for row in harmless.collect()))
     measured = score_texts(labelled, ["toxic"], lexicon, raw=True).toPandas()
     slope, offset = fit_curve(measured["score"].to_numpy(), measured["toxic"].to_numpy(float))
