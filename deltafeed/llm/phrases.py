@@ -1,15 +1,16 @@
 """Finds the phrases of two to four words whose words belong together.
 
-Frequent phrases are found by dynamic itemset counting. Documents are dealt into
-a few shards that are scanned one after another, round and round. Phrases of
-all lengths are counted side by side: as soon as both phrases that a longer one
-consists of have been seen often enough, the longer one is counted too, from
+Frequent phrases are found by dynamic itemset counting. The corpus is dealt into
+a few shards that are scanned one after another, round and round. Words and
+pairs are counted from the first shard on. As soon as both phrases that a longer
+one consists of have been seen often enough, the longer one is counted too, from
 the next shard on, until it has been counted for one full cycle.
 
-These counts are kept by the phrases' hashes in a table of fixed size. Phrases
-that share a place can only look too frequent. A last scan therefore counts the
-phrases that look frequent exactly, by their text, and no others are ever
-shuffled.
+Texts are turned into word codes once, and the scans read only those. Phrases
+are counted by hash in a table that grows with the corpus and lies in parts,
+each added up in a task of its own. Phrases that share a place can only look too
+frequent. A last scan therefore counts the phrases that look frequent exactly,
+by their text, and no others are ever shuffled as text.
 
 A phrase is scored by how often its parts occur without each other, at the
 weakest of its cuts. Phrases that mostly occur inside a longer one are left out.
@@ -17,13 +18,16 @@ weakest of its cuts. Phrases that mostly occur inside a longer one are left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deltafeed.llm.staging import staged
-from deltafeed.llm.words import chunks, joined_bytes, mix, owners, span_hashes, windows, word_spans
+from deltafeed.llm.words import chunks, joined_bytes, mix, owners, span_hashes, window_hashes, word_spans
 from deltafeed.operators.incremental import top_k_per_group
 from deltafeed.session import run_dir
 
@@ -35,18 +39,23 @@ UNKNOWN_LANG = "und"
 # A phrase with at least this share (in per cent) of its occurrences inside one longer phrase is left out.
 COVERED_PERCENT = 80
 
-# Parts that the documents are dealt into; counting stops between them to take up longer phrases.
+# Parts that the corpus is dealt into; counting stops between them to take up longer phrases.
 SHARDS = 4
 
-# Places of the table of counts (one byte each). The upper half is for phrases of MAX_WORDS words.
-PLACES = 1 << 24
-NEVER = 255
+# The table of counts has a place (one byte) for about this many words of the corpus, and at least MIN_PLACES.
+WORDS_PER_PLACE = 4
+MIN_PLACES = 1 << 20
 
-# The table is summed up in parts of this many places.
-PART_PLACES = 1 << 15
+# The table is added up in parts of this many places, so that two bytes tell a place within its part.
+PART_PLACES = 1 << 16
 
-# Texts are counted in runs of about this many bytes before their phrases are shuffled.
-RUN_BYTES = 4 << 20
+# Every task looks up frequent phrases in a table of at most this many bytes.
+MAX_KNOWN = 1 << 26
+NEVER = 255
+
+# Phrases that a task collects before it adds up equal ones and sends them.
+SENT_PLACES = 4 << 20
+SENT_PHRASES = 1 << 20
 
 # Phrases end at these characters; spaces and tabs only part words.
 PIECE_END = np.zeros(256, bool)
@@ -76,149 +85,207 @@ def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(taken)).cast(pa.string())
 
 
-class Phrases:
-    """All phrases in a run of texts, by their number of words."""
+class Words:
+    """All words in a run of texts, hashed together with their language."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: pa.Array):
-        self.langs = langs
         self.data = FOLDED[data]
         self.starts, self.ends, firsts = word_spans(self.data, offsets)
         self.text = owners(firsts)
-        breaks = np.cumsum(PIECE_END[data])
-        new_piece = np.ones(len(self.starts), bool)
-        new_piece[1:] = (breaks[self.starts[1:]] != breaks[self.starts[:-1]]) | (self.text[1:] != self.text[:-1])
-        self.pieces = np.append(np.flatnonzero(new_piece), len(self.starts))
-        self.hashes = span_hashes(self.data, self.starts, self.ends)
-        codes = langs.dictionary_encode()
-        names, bounds = joined_bytes(codes.dictionary)
-        self.lang_hashes = span_hashes(names, bounds[:-1], bounds[1:])[codes.indices.to_numpy()]
-
-    def of(self, size: int, places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, place in a table of ``places`` and first word of every phrase of ``size`` words."""
-        keys, begins = windows(self.hashes, self.pieces, size)
-        keys = mix(keys + self.lang_hashes[self.text[begins]])
-        half = places // 2
-        place = (keys >> np.uint64(32)).astype(np.int64) % half
-        return keys, place + half if size == MAX_WORDS else place, begins
-
-
-def counted_places(phrases: Phrases, since: np.ndarray, scan: int, shards: int) -> np.ndarray:
-    """The places of all phrases that scan number ``scan`` counts.
-
-    ``since`` is the scan from which on the phrases of a place are frequent.
+        breaks = np.cumsum(PIECE_END[data], dtype=np.int32)[self.starts]
+        self.begins_piece = np.ones(len(self.starts), bool)
+        self.begins_piece[1:] = (breaks[1:] != breaks[:-1]) | (self.text[1:] != self.text[:-1])
+        languages = langs.dictionary_encode()
+        names, bounds = joined_bytes(languages.dictionary)
+        # Mixed once more, so that a word that is the name of a language is not taken for the language.
+        lang_hashes = mix(span_hashes(names, bounds[:-1], bounds[1:]))[languages.indices.to_numpy()]
+        self.hashes = mix(span_hashes(self.data, self.starts, self.ends) + lang_hashes[self.text])
+
+    @property
+    def codes(self) -> np.ndarray:
+        """The words in 32 bits each; the lowest bit tells whether a piece begins."""
+        return (self.hashes >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE) | self.begins_piece
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
+    """Languages and words of (lang, text) rows, in runs of texts."""
+    for batch in batches:
+        data, offsets = joined_bytes(batch.column(1))
+        for lo, hi in chunks(offsets):
+            langs = batch.column(0).slice(lo, hi - lo)
+            yield langs, Words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], langs)
+
+
+def possible_phrases(codes: np.ndarray, known: np.ndarray, places: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(size, first words, places, since) of all phrases whose parts are frequent, by their number of words.
+
+    ``known`` is the scan from which on the phrases of a place are frequent,
+    and ``since`` the one from which on all parts of a phrase are. Words and
+    pairs are all possible from the start.
     """
-    found, shorter = [], None
+    begins_piece = (codes & 1).astype(bool)
+    words = (codes >> 1).astype(np.uint64)
+    begins, since = np.arange(len(words)), np.zeros(len(words), np.uint8)
     for size in range(1, MAX_WORDS + 1):
-        _, places, begins = phrases.of(size, len(since))
-        if size == 1:
-            counted = np.full(len(begins), scan < shards)
-        else:
-            active = np.maximum(shorter[begins], shorter[begins + 1]).astype(np.int64)
-            counted = (active <= scan) & (scan < active + shards) & (active != NEVER)
-        found.append(places[counted])
-        shorter = np.full(len(phrases.starts) + 1, NEVER, np.uint8)
-        shorter[begins] = since[places]
-    return np.concatenate(found)
-
-
-def scan_shard(docs: DataFrame, since, scan: int, shards: int) -> np.ndarray:
-    """How often this scan saw the phrases of each place in the documents of one shard, up to 255.
-
-    Each task counts in a table of its own. The tables are summed up part by
-    part, so the Spark driver gets one of them, however large the shard is.
+        if size == 2:
+            begins = np.flatnonzero(~begins_piece[1:])
+            since = np.zeros(len(begins), np.uint8)
+        elif size > 2:
+            shorter = np.full(len(words) + 1, NEVER, np.uint8)
+            # A place may be frequent for another phrase, before this one is even counted.
+            shorter[begins] = np.maximum(known[place & (len(known) - 1)], since)
+            both = np.maximum(shorter[:-1], shorter[1:])
+            begins = np.flatnonzero(both != NEVER)
+            since = both[begins]
+        place = (window_hashes(words, begins, size) & np.uint64(places - 1)).astype(np.int64)
+        yield size, begins, place, since
+
+
+def packed_places(found: list[np.ndarray], part_places: int) -> pa.RecordBatch:
+    """How often each place occurs, as one row per part of the table."""
+    places, n = np.unique(np.concatenate(found), return_counts=True)
+    parts, firsts = np.unique(places // part_places, return_index=True)
+    inside, n = (places % part_places).astype(np.uint16), np.minimum(n, 255).astype(np.uint8)
+    spans = list(zip(firsts, [*firsts[1:], len(places)]))
+    columns = [[a[lo:hi].tobytes() for lo, hi in spans] for a in (inside, n)]
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "places", "counts"])
+
+
+def scan_shard(coded: DataFrame, totals: DataFrame | None, known, scan: int, shards: int, places: int, min_count: int) -> DataFrame:
+    """``totals`` with the phrases that scan number ``scan`` counts in the word codes of one shard.
+
+    (part, places, counts, reached): all counts of each part of the table, up
+    to 255 (``places`` is null), and the places that are frequent since this scan.
     """
-    size = len(since.value)
-    part_places = min(PART_PLACES, size)
+    part_places = min(PART_PLACES, places)
+    enough = min(min_count, 255)
 
     def count(batches):
-        totals = np.zeros(size, np.uint8)
+        found, size = [], 0
         for batch in batches:
-            data, offsets = joined_bytes(batch.column(1))
-            for lo, hi in chunks(offsets, RUN_BYTES):
-                phrases = Phrases(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], batch.column(0).slice(lo, hi - lo))
-                places, n = np.unique(counted_places(phrases, since.value, scan, shards), return_counts=True)
-                totals[places] = np.minimum(totals[places] + n, 255)
-        parts = totals.reshape(-1, part_places)
-        used = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([parts[k].tobytes() for k in used], pa.binary())], names=["part", "counts"])
-
-    def add(tables: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint8).astype(np.int64) for c in tables.column("counts"))
-        return pa.table({"part": tables.column("part").slice(0, 1), "counts": pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())})
-
-    schema = "part int, counts binary"
-    result = np.zeros((size // part_places, part_places), np.uint8)
-    for row in docs.select("lang", "text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
-        result[row["part"]] = np.frombuffer(row["counts"], np.uint8)
-    return result.ravel()
-
-
-def frequent_places(texts: DataFrame, min_count: int, shards: int, places: int) -> np.ndarray:
-    """Flags the places, in a table of ``places``, of all phrases that occur at least ``min_count`` times.
-
-    Some other places are flagged too.
+            for codes in batch.column(0):
+                for words, _, place, since in possible_phrases(np.frombuffer(codes.as_buffer(), np.uint32), known.value, places):
+                    if words > 2:
+                        place = place[(since <= scan) & (scan < since.astype(np.int64) + shards)]
+                    elif scan >= shards:
+                        continue
+                    found.append(place)
+                    size += len(place)
+                if size >= SENT_PLACES:
+                    yield packed_places(found, part_places)
+                    found, size = [], 0
+        if size:
+            yield packed_places(found, part_places)
+
+    def add(rows: pa.Table) -> pa.Table:
+        before, total = np.zeros(part_places, np.int64), np.zeros(part_places, np.int64)
+        for inside, n in zip(rows.column("places"), rows.column("counts")):
+            n = np.frombuffer(n.as_buffer(), np.uint8)
+            if inside.is_valid:
+                total[np.frombuffer(inside.as_buffer(), np.uint16)] += n
+            else:
+                before += n
+        total += before
+        reached = np.flatnonzero((total >= enough) & (before < enough)).astype(np.uint16)
+        columns = [rows.column("part").slice(0, 1), pa.array([None], pa.binary()), pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary()), pa.array([reached.tobytes()], pa.binary())]
+        return pa.table(columns, names=["part", "places", "counts", "reached"])
+
+    counted = coded.select("codes").mapInArrow(count, "part int, places binary, counts binary")
+    if totals is not None:
+        counted = counted.unionByName(totals.select("part", "places", "counts"))
+    added = counted.groupBy("part").applyInArrow(add, "part int, places binary, counts binary, reached binary")
+    return staged(coded.sparkSession, added, "phrase-places")
+
+
+def frequent_places(coded: DataFrame, min_count: int, shards: int, places: int) -> np.ndarray:
+    """The scan from which on the phrases of each place are frequent, or NEVER.
+
+    Includes the places of all phrases that occur at least ``min_count`` times,
+    and some others. In a very large table, several places share an entry.
     """
-    context = texts.sparkSession.sparkContext
-    since, totals = np.full(places, NEVER, np.uint8), np.zeros(places, np.uint8)
-    scan, end = 0, shards
-    while scan < end:
-        table = context.broadcast(since)
-        counts = scan_shard(texts.where(F.col("shard") == scan % shards), table, scan, shards)
-        totals += np.minimum(counts, 255 - totals)
+    context = coded.sparkSession.sparkContext
+    part_places = min(PART_PLACES, places)
+    known, totals, newest = np.full(min(places, MAX_KNOWN), NEVER, np.uint8), None, 0
+    for scan in range((MAX_WORDS - 1) * shards):
+        if scan >= newest + shards:
+            break
+        table = context.broadcast(known)
+        totals = scan_shard(coded.where(F.col("shard") == scan % shards), totals, table, scan, shards, places, min_count)
+        for part, reached in totals.where(F.length("reached") > 0).select("part", "reached").toLocalIterator():
+            entries = (part * part_places + np.frombuffer(reached, np.uint16).astype(np.int64)) & (len(known) - 1)
+            known[entries] = np.minimum(known[entries], scan + 1)
+            newest = scan + 1
         table.destroy()
-        scan += 1
-        reached = (totals >= min(min_count, 255)) & (since == NEVER)
-        since[reached] = scan
-        if reached[: places // 2].any():
-            end = scan + shards
-    return since != NEVER
+    return known
 
 
-def count_exactly(texts: DataFrame, flags: np.ndarray) -> DataFrame:
-    """(lang, phrase, words, n) of every phrase whose place is flagged; a phrase of no words counts all words."""
-    places = len(flags)
-    frequent = texts.sparkSession.sparkContext.broadcast(np.packbits(flags))
+def count_exactly(texts: DataFrame, known: np.ndarray, places: int) -> DataFrame:
+    """(lang, phrase, words, n) of every phrase that looks frequent; a phrase of no words counts all words."""
+    frequent = texts.sparkSession.sparkContext.broadcast(known)
+    names = ["lang", "phrase", "words", "n"]
 
-    def count(batches):
-        flags = np.unpackbits(frequent.value, count=places).view(bool)
-        for batch in batches:
-            data, offsets = joined_bytes(batch.column(1))
-            for lo, hi in chunks(offsets, RUN_BYTES):
-                langs = batch.column(0).slice(lo, hi - lo)
-                phrases = Phrases(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], langs)
-                lengths = phrases.ends - phrases.starts
-                joined, word_at = _joined_words(phrases.data, phrases.starts, phrases.ends)
-                words = np.bincount(phrases.text, minlength=hi - lo)
-                yield pa.RecordBatch.from_arrays([langs, pa.array([""] * (hi - lo)), pa.array(np.zeros(hi - lo, np.int32)), pa.array(words)], names=names)
-                for size in range(1, MAX_WORDS + 1):
-                    keys, place, begins = phrases.of(size, places)
-                    keys, begins = keys[flags[place]], begins[flags[place]]
-                    _, first, n = np.unique(keys, return_index=True, return_counts=True)
-                    begin, last = begins[first], begins[first] + size - 1
-                    text = _slices(joined, word_at[begin], word_at[last] + lengths[last] - word_at[begin])
-                    sizes = pa.array(np.full(len(first), size, np.int32))
-                    yield pa.RecordBatch.from_arrays([langs.take(pa.array(phrases.text[begin])), text, sizes, pa.array(n)], names=names)
+    def added_up(keys: list[np.ndarray], found: list[pa.RecordBatch]) -> pa.RecordBatch:
+        _, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        rows = pa.Table.from_batches(found).combine_chunks()
+        n = np.bincount(same, rows.column("n").to_numpy()).astype(np.int64)
+        return rows.take(pa.array(first)).set_column(3, "n", pa.array(n)).combine_chunks().to_batches()[0]
 
-    names = ["lang", "phrase", "words", "n"]
-    found = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, n bigint")
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    def count(batches):
+        known, keys, found, held = frequent.value, [], [], 0
+        for langs, run in runs(batches):
+            words = np.bincount(run.text, minlength=len(langs))
+            yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)), pa.array(words)], names=names)
+            lengths = run.ends - run.starts
+            joined, word_at = _joined_words(run.data, run.starts, run.ends)
+            for size, begins, place, _ in possible_phrases(run.codes, known, places):
+                begins = begins[known[place & (len(known) - 1)] != NEVER]
+                key, first, n = np.unique(window_hashes(run.hashes, begins, size), return_index=True, return_counts=True)
+                begin, last = begins[first], begins[first] + size - 1
+                text = _slices(joined, word_at[begin], word_at[last] + lengths[last] - word_at[begin])
+                sizes = pa.array(np.full(len(first), size, np.int32))
+                keys.append(key)
+                found.append(pa.RecordBatch.from_arrays([langs.take(pa.array(run.text[begin])), text, sizes, pa.array(n)], names=names))
+                held += len(key)
+            if held >= SENT_PHRASES:
+                yield added_up(keys, found)
+                keys, found, held = [], [], 0
+        if held:
+            yield added_up(keys, found)
+
+    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n bigint")
+    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+
+
+def coded_words(texts: DataFrame, shards: int) -> DataFrame:
+    """(shard, words, codes): the corpus as packed word codes, dealt into shards run by run."""
+
+    def code(batches):
+        for number, (_, run) in enumerate(runs(batches), TaskContext.get().partitionId()):
+            codes = run.codes
+            columns = [pa.array([number % shards], pa.int32()), pa.array([len(codes)], pa.int64()), pa.array([codes.tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["shard", "words", "codes"])
+
+    path = run_dir(texts.sparkSession, "phrase-words")
+    texts.mapInArrow(code, "shard int, words bigint, codes binary").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.schema("words bigint, codes binary, shard int").parquet(path)
 
 
 def phrase_counts(
-    spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS, places: int = PLACES
+    spark: SparkSession, docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS, places: int | None = None
 ) -> DataFrame:
     """(lang, phrase, words, n): how often each phrase of up to four words occurs, if that is ``min_count`` or more.
 
     A row with no words counts all words of the language. Null texts count as
     empty, and documents without a language share UNKNOWN_LANG. Repeated rows
-    count again.
+    count again. ``places`` (a power of two) is the size of the table of
+    counts; by default, it follows from the number of words.
     """
-    path = run_dir(spark, "phrase-shards")
-    lang = F.coalesce(docs["lang"], F.lit(UNKNOWN_LANG))
-    dealt = F.pmod(F.xxhash64(docs["doc_id"], F.length(docs["text"])), F.lit(shards))
-    docs.select(lang.alias("lang"), docs["text"], dealt.alias("shard")).where(docs["text"].isNotNull()).write.partitionBy("shard").parquet(path)
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-    counts = count_exactly(texts, frequent_places(texts, min_count, shards, places))
+    texts = docs.where(docs["text"].isNotNull()).select(F.coalesce(docs["lang"], F.lit(UNKNOWN_LANG)).alias("lang"), docs["text"])
+    coded = coded_words(texts, shards)
+    if places is None:
+        words = coded.agg(F.sum("words")).first()[0] or 0
+        places = max(MIN_PLACES, 1 << (words // WORDS_PER_PLACE).bit_length())
+    counts = count_exactly(texts, frequent_places(coded, min_count, shards, places), places)
     return staged(spark, counts.where((F.col("words") == 0) | (F.col("n") >= min_count)), "phrase-counts")
 
 
@@ -229,7 +296,7 @@ def _part(first, count):
 
 def collocations(
     spark: SparkSession, docs: DataFrame, per_lang: int = PHRASES_PER_LANG, min_count: int = MIN_COUNT, shards: int = SHARDS,
-    places: int = PLACES,
+    places: int | None = None,
 ) -> DataFrame:
     """The ``per_lang`` best phrases of each language, ranked by score.
 

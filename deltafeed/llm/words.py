@@ -92,6 +92,14 @@ def windows(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(total[begins]), begins
 
 
+def window_hashes(hashes: np.ndarray, begins: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the windows of ``size`` words that begin at the given words."""
+    total = np.zeros(len(begins), np.uint64)
+    for k in range(size):
+        total = (total + hashes[begins + k]) * np.uint64(_BASE)
+    return mix(total)
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined UTF-8 bytes of a string column and each text's offset; null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())

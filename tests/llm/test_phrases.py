@@ -6,6 +6,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from deltafeed.llm import phrases
@@ -75,6 +76,39 @@ def test_crowded_places_change_no_count(spark):
         assert sorted(tuple(r) for r in phrases.collocations(spark, docs, 100, 9, places=places).collect()) == brute(rows, 100, 9)
 
 
+def test_larger_corpora_flag_no_larger_share_of_phrases(spark, monkeypatch):
+    """Phrases that are not frequent stay out of the exact count, however many words there are."""
+    draw, shares, count_exactly = random.Random(5), [], phrases.count_exactly
+    monkeypatch.setattr(phrases, "MIN_PLACES", 1 << 10)
+
+    def spy(texts, known, places):
+        shares.append((known != phrases.NEVER).mean())
+        return count_exactly(texts, known, places)
+
+    monkeypatch.setattr(phrases, "count_exactly", spy)
+    for size in (200, 3200):
+        # Made-up words, each used about four times.
+        rows = [(k, " ".join(f"w{draw.randrange(size * 25)}" for _ in range(100)), "en", 1, "") for k in range(size)]
+        assert [r["words"] for r in phrases.phrase_counts(spark, spark.createDataFrame(rows, SCHEMA)).collect() if r["words"]] == []
+    assert max(shares) < 0.01
+
+
+def test_long_phrases_wait_for_all_their_parts():
+    """A phrase is counted for a full cycle only if the scans before it could see every part."""
+    draw = np.random.default_rng(1)
+    codes = draw.integers(0, 40, 3000).astype(np.uint32) << 5 | (draw.random(3000) < 0.1)
+    known = draw.choice(np.array([1, 2, 3, 4, phrases.NEVER], np.uint8), 1 << 12)
+    starts = {size: dict(zip(begins.tolist(), since.tolist())) for size, begins, _, since in phrases.possible_phrases(codes, known, len(known))}
+    assert starts[4]
+    assert all(since >= max(starts[size - 1][b], starts[size - 1][b + 1]) for size in (3, 4) for b, since in starts[size].items())
+
+
+def test_words_that_name_a_language_are_counted_apart(spark):
+    rows = [("es es de es " * 12, "en"), ("en en de en " * 9, "es"), ("en es " * 11, "de")]
+    docs = spark.createDataFrame([(k, t, lang, 1, "") for k, (t, lang) in enumerate(rows)], SCHEMA).coalesce(1)
+    assert sorted(tuple(r) for r in phrases.collocations(spark, docs, 100, 5).collect()) == brute(rows, 100, 5)
+
+
 def test_scores_beyond_64_bits_stay_exact(spark, monkeypatch):
     a, l, r = 3 * 10**13 + 1, 7 * 10**13, 6 * 10**13 + 11
     counts = spark.createDataFrame([("en", "", 0, l + r), ("en", "b", 1, l), ("en", "c", 1, r), ("en", "b c", 2, a)], "lang string, phrase string, words int, n bigint")
