@@ -12,7 +12,7 @@ from deltafeed.functions.arrays import compact, repeat_counts
 from deltafeed.functions.flags import yes_flag
 from deltafeed.functions.json import json_object
 from deltafeed.functions.time import as_cursor
-from deltafeed.operators.paging import page_numbers
+from deltafeed.operators.paging import next_starts, page_numbers
 
 
 def test_yes_flag_is_exact_and_never_null(spark):
@@ -85,6 +85,14 @@ def test_page_numbers_match_a_walk(spark):
             assert [(n, page) for _, n, page in sorted(got[i])] == list(zip(counts, brute_pages(counts, cap)))
 
 
+def test_page_starts_are_searched_in_many_tasks(spark):
+    """Timestamps of one feed are spread over the tasks instead of being sorted in a single one."""
+    positions = spark.range(1_000_000).selectExpr("id AS start", "5000L AS cap")
+    found = next_starts(positions, []).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.sum(F.col("next") - F.col("start")).alias("s")).collect()
+    assert sum(r["n"] for r in found) == 995_000 and all(r["s"] == 5000 * r["n"] for r in found)
+    assert max(r["n"] for r in found) < 800_000
+
+
 def test_no_timestamps_have_no_pages(spark):
     assert page_numbers(spark.createDataFrame([], "at timestamp_ntz, n bigint, cap bigint"), "at").collect() == []
 
