@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deltafeed.llm import elias_fano
-from deltafeed.llm.words import chunks, joined_bytes, mix, span_hashes, word_spans
+from deltafeed.llm.words import chunks, distinct, joined_bytes, mix, numbered, span_hashes, word_spans
 from deltafeed.session import run_dir
 
 PRIOR = 5.0
@@ -102,12 +102,13 @@ def gather_counts(docs: DataFrame, shards: int, size: int) -> DataFrame:
     A row has its distinct words once, and its n-grams, in order, as numbers of these words.
     """
 
-    def packed(grams):
-        hashes = triple_hashes(*grams) if size == 3 else grams[0]
-        _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        grams = grams[:, first]
+    def packed(parts):
+        grams = np.concatenate(parts, axis=1)
+        parts.clear()
+        order, first = distinct(triple_hashes(*grams) if size == 3 else grams[0])
+        grams, counts = grams[:, order[first]], np.diff(first, append=len(order))
         shard = shard_of(pair_hashes(*grams[1:]) if size == 3 else grams[0], shards)
-        order = np.argsort(shard, kind="stable")
+        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(shards + 1))
         rows = []
         for k in np.flatnonzero(np.diff(bounds)).tolist():
@@ -133,10 +134,10 @@ def gather_counts(docs: DataFrame, shards: int, size: int) -> DataFrame:
                 parts.append(np.stack([after_first(before, firsts, BEGIN), before, tokens][-size:]))
                 held += len(tokens)
                 if held >= COUNT_TOKENS:
-                    yield packed(np.concatenate(parts, axis=1))
-                    parts, held = [], 0
+                    yield packed(parts)
+                    held = 0
         if held:
-            yield packed(np.concatenate(parts, axis=1))
+            yield packed(parts)
 
     return docs.select("text").mapInArrow(run, "shard bigint, words binary, firsts binary, rests binary, counts binary")
 
@@ -198,9 +199,8 @@ def _part(arrays: dict[str, np.ndarray], name: str) -> dict[str, np.ndarray]:
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first index of each distinct key and its summed counts, in order of the keys."""
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.empty(0, np.int64)
+    """An index of each distinct key and its summed counts, in order of the keys."""
+    order, first = distinct(keys)
     return order[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
@@ -252,14 +252,18 @@ class Model:
         earlier, before, tokens = (words & GRAM_BITS for words in (earlier, before, tokens))
         pairs, triples = np.zeros((2, len(tokens)), np.int64)
         shard = shard_of(pair_hashes(before, tokens), self.shards)
-        order = np.argsort(shard, kind="stable")
+        # In the order in which contexts are stored, each is looked up once and near the one before it.
+        order = np.argsort(before)
+        order = order[np.argsort(shard[order].astype(np.min_scalar_type(self.shards)), kind="stable")]
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for k in np.flatnonzero(np.diff(bounds)):
             arrays = _load(self.folder, f"grams-{k}")
             if arrays is None:
                 continue
             part = order[bounds[k] : bounds[k + 1]]
-            context = _find_hashes(_part(arrays, "contexts"), before[part])
+            contexts = before[part]
+            new = np.append(True, contexts[1:] != contexts[:-1])
+            context = _find_hashes(_part(arrays, "contexts"), contexts[new])[np.cumsum(new) - 1]
             at = elias_fano.find(_part(arrays, "successors"), context, tokens[part] >> np.uint64(32))
             pairs[part] = _decoded(arrays, "pairs", at)
             known = np.flatnonzero(at >= 0)
@@ -300,7 +304,7 @@ def train(spark: SparkSession, docs: DataFrame) -> Model:
         place = np.arange(len(starts)) - np.searchsorted(context, context)
         place = np.repeat(place, np.diff(np.append(starts, len(last))))
         longer, of_longer = np.unique(pair_hashes(earlier, before), return_inverse=True)
-        order = np.lexsort((place, of_longer))
+        order = np.argsort(of_longer << 32 | place)
         parts = {
             "contexts": _encode_hashes(contexts), "successors": elias_fano.encode(context, last[starts] >> np.uint64(32), len(contexts)),
             "longer": _encode_hashes(longer, CONTEXT_BITS), "places": elias_fano.encode(of_longer[order], place[order], len(longer)),
@@ -322,11 +326,11 @@ def score_texts(docs: DataFrame, keys: dict[str, Column], model: Model) -> DataF
     names = list(keys)
 
     def score(before, tokens, firsts):
-        words, word = np.unique(tokens, return_inverse=True)
-        counts = model.counts(words)[word]
+        first, word = numbered(tokens)
+        counts = model.counts(tokens[first])[word]
         own = model.word_probability(counts)
         earlier = after_first(before, firsts, BEGIN)
-        _, first, triple = np.unique(triple_hashes(earlier, before, tokens), return_index=True, return_inverse=True)
+        first, triple = numbered(triple_hashes(earlier, before, tokens))
         pairs, triples = (c[triple] for c in model.gram_counts(earlier[first], before[first], tokens[first]))
         # Texts begin as often as they end. The context of a token is what ended at the token before it.
         texts = model.counts(np.array([END]))[0]

@@ -67,6 +67,26 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and where each distinct key begins in it.
+
+    Equal keys stand in any order, which takes less time than a stable order.
+    """
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return order, np.flatnonzero(new)
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An index of each distinct key, in order of the keys, and which of them each key is."""
+    order, begins = distinct(keys)
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(keys)))
+    return order[begins], which
+
+
 def within(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set (or the sum of values) inside each text."""
     sums = np.zeros(len(flags) + 1, float if flags.dtype.kind == "f" else np.int64)

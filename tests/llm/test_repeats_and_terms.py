@@ -5,7 +5,10 @@ from __future__ import annotations
 import collections
 import math
 
+import numpy as np
+
 from deltafeed.llm import near_duplicates, toxicity
+from deltafeed.llm.words import numbered
 from tests.llm.test_corpus import prose
 
 
@@ -54,3 +57,11 @@ def test_without_labels_no_text_is_called_toxic(spark):
     lexicon = toxicity.learn_lexicon(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert all(r["score"] < 0.5 for r in toxicity.score_texts(docs, ["doc_id"], lexicon).collect())
     assert toxicity.score_texts(docs.limit(0), ["doc_id"], lexicon).count() == 0
+
+
+def test_keys_are_numbered_in_their_order():
+    keys = np.random.default_rng(1).integers(0, 50, 400).astype(np.uint64) << np.uint64(58)
+    for some in (keys, keys[:1], keys[:0]):
+        index, which = numbered(some)
+        values, expected = np.unique(some, return_inverse=True)
+        assert some[index].tolist() == values.tolist() and which.tolist() == expected.tolist()
