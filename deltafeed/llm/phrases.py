@@ -10,7 +10,8 @@ Texts are turned into word codes once, and the scans read only those. Phrases
 are counted by hash in a table that grows with the corpus and lies in parts,
 each added up in a task of its own. Phrases that share a place can only look too
 frequent. A last scan therefore counts the phrases that look frequent exactly,
-by their text, and no others are ever shuffled as text.
+by their text, and no others are ever shuffled as text. They are sent in sorted
+lists, in which phrases that begin alike take little room.
 
 A phrase is scored by how often its parts occur without each other, at the
 weakest of its cuts. Phrases that mostly occur inside a longer one are left out.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ COVERED_PERCENT = 80
 SHARDS = 4
 
 # The table of counts has a place (one byte) for about this many words of the corpus, and at least MIN_PLACES.
-WORDS_PER_PLACE = 4
+WORDS_PER_PLACE = 3
 MIN_PLACES = 1 << 20
 
 # The table is added up in parts of this many places, so that two bytes tell a place within its part.
@@ -53,6 +55,9 @@ PART_PLACES = 1 << 16
 MAX_KNOWN = 1 << 26
 NEVER = 255
 
+# Phrases that look frequent are added up in about one part for this many words of the corpus.
+WORDS_PER_PART = 1 << 20
+
 # Phrases that a task collects before it adds up equal ones and sends them.
 SENT_PLACES = 4 << 20
 SENT_PHRASES = 1 << 20
@@ -96,10 +101,11 @@ class Words:
         self.begins_piece = np.ones(len(self.starts), bool)
         self.begins_piece[1:] = (breaks[1:] != breaks[:-1]) | (self.text[1:] != self.text[:-1])
         languages = langs.dictionary_encode()
-        names, bounds = joined_bytes(languages.dictionary)
+        self.languages, self.language = languages.dictionary, languages.indices.to_numpy()[self.text]
+        names, bounds = joined_bytes(self.languages)
         # Mixed once more, so that a word that is the name of a language is not taken for the language.
-        lang_hashes = mix(span_hashes(names, bounds[:-1], bounds[1:]))[languages.indices.to_numpy()]
-        self.hashes = mix(span_hashes(self.data, self.starts, self.ends) + lang_hashes[self.text])
+        self.language_hashes = mix(span_hashes(names, bounds[:-1], bounds[1:]))
+        self.hashes = mix(span_hashes(self.data, self.starts, self.ends) + self.language_hashes[self.language])
 
     @property
     def codes(self) -> np.ndarray:
@@ -107,13 +113,12 @@ class Words:
         return (self.hashes >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE) | self.begins_piece
 
 
-def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
-    """Languages and words of (lang, text) rows, in runs of texts."""
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The words of (lang, text) rows, in runs of texts."""
     for batch in batches:
         data, offsets = joined_bytes(batch.column(1))
         for lo, hi in chunks(offsets):
-            langs = batch.column(0).slice(lo, hi - lo)
-            yield langs, Words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], langs)
+            yield Words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], batch.column(0).slice(lo, hi - lo))
 
 
 def possible_phrases(codes: np.ndarray, known: np.ndarray, places: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -133,24 +138,35 @@ def possible_phrases(codes: np.ndarray, known: np.ndarray, places: int) -> Itera
         elif size > 2:
             shorter = np.full(len(words) + 1, NEVER, np.uint8)
             # A place may be frequent for another phrase, before this one is even counted.
-            shorter[begins] = np.maximum(known[place & (len(known) - 1)], since)
+            shorter[begins] = np.maximum(known[place % len(known)], since)
             both = np.maximum(shorter[:-1], shorter[1:])
             begins = np.flatnonzero(both != NEVER)
             since = both[begins]
-        place = (window_hashes(words, begins, size) & np.uint64(places - 1)).astype(np.int64)
+        place = (window_hashes(words, begins, size) % np.uint64(places)).astype(np.int64)
         yield size, begins, place, since
 
 
 def packed_places(found: list[np.ndarray], part_places: int) -> pa.RecordBatch:
-    """How often each place occurs, as one row per part of the table."""
+    """How often each place occurs, as one row per part of the table.
+
+    Places are sent as the low and then the high bytes of the gaps between them; most high bytes are 0.
+    """
     places, n = np.unique(np.concatenate(found), return_counts=True)
     parts, firsts = np.unique(places // part_places, return_index=True)
-    inside, n = (places % part_places).astype(np.uint16), np.minimum(n, 255).astype(np.uint8)
+    gaps, n = np.diff(places, prepend=0), np.minimum(n, 255).astype(np.uint8)
+    gaps[firsts] = places[firsts] % part_places
+    low, high = gaps.astype(np.uint8), (gaps >> 8).astype(np.uint8)
     spans = list(zip(firsts, [*firsts[1:], len(places)]))
-    columns = [[a[lo:hi].tobytes() for lo, hi in spans] for a in (inside, n)]
+    columns = [[low[lo:hi].tobytes() + high[lo:hi].tobytes() for lo, hi in spans], [n[lo:hi].tobytes() for lo, hi in spans]]
     return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "places", "counts"])
 
 
+def unpacked_places(gaps: pa.Scalar) -> np.ndarray:
+    """The places within a part that ``packed_places`` sent."""
+    low, high = np.frombuffer(gaps.as_buffer(), np.uint8).reshape(2, -1).astype(np.int64)
+    return np.cumsum(low + (high << 8))
+
+
 def scan_shard(coded: DataFrame, totals: DataFrame | None, known, scan: int, shards: int, places: int, min_count: int) -> DataFrame:
     """``totals`` with the phrases that scan number ``scan`` counts in the word codes of one shard.
 
@@ -182,7 +198,7 @@ def scan_shard(coded: DataFrame, totals: DataFrame | None, known, scan: int, sha
         for inside, n in zip(rows.column("places"), rows.column("counts")):
             n = np.frombuffer(n.as_buffer(), np.uint8)
             if inside.is_valid:
-                total[np.frombuffer(inside.as_buffer(), np.uint16)] += n
+                total[unpacked_places(inside)] += n
             else:
                 before += n
         total += before
@@ -212,55 +228,96 @@ def frequent_places(coded: DataFrame, min_count: int, shards: int, places: int)
         table = context.broadcast(known)
         totals = scan_shard(coded.where(F.col("shard") == scan % shards), totals, table, scan, shards, places, min_count)
         for part, reached in totals.where(F.length("reached") > 0).select("part", "reached").toLocalIterator():
-            entries = (part * part_places + np.frombuffer(reached, np.uint16).astype(np.int64)) & (len(known) - 1)
+            entries = (part * part_places + np.frombuffer(reached, np.uint16).astype(np.int64)) % len(known)
             known[entries] = np.minimum(known[entries], scan + 1)
             newest = scan + 1
         table.destroy()
     return known
 
 
+def packed_phrases(keys: list[np.ndarray], found: list[pa.RecordBatch], parts: int) -> pa.RecordBatch:
+    """How often each phrase occurs, as one row for the phrases of a language in each part.
+
+    ``packed`` holds the counts, byte by byte, and then the sorted phrases, each with a line end.
+    """
+    keys, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    rows = pa.Table.from_batches(found)
+    n = np.bincount(same, rows.column("n").to_numpy()).astype(np.int64)
+    lang = rows.column("lang").combine_chunks().dictionary_encode()
+    rows = pa.table({"lang": lang.indices, "phrase": rows.column("phrase")}).take(pa.array(first))
+    rows = rows.append_column("n", pa.array(n)).append_column("part", pa.array((keys % np.uint64(parts)).astype(np.int32)))
+    rows = rows.sort_by([("lang", "ascending"), ("part", "ascending"), ("phrase", "ascending")])
+    langs, part, n = (rows.column(name).to_numpy() for name in ("lang", "part", "n"))
+    text, offsets = joined_bytes(pc.binary_join_element_wise(rows.column("phrase").combine_chunks(), "", "\n"))
+    firsts = np.flatnonzero((np.diff(langs, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    spans = list(zip(firsts, [*firsts[1:], len(n)]))
+    packed = [
+        pa.compress(n[lo:hi].view(np.uint8).reshape(-1, 8).T.tobytes() + text[offsets[lo] : offsets[hi]].tobytes(), "zstd", asbytes=True)
+        for lo, hi in spans
+    ]
+    phrases, sizes = ([int(b[hi] - b[lo]) for lo, hi in spans] for b in (np.arange(len(n) + 1), offsets))
+    columns = [lang.dictionary.take(pa.array(langs[firsts])), pa.array(part[firsts]), pa.array(phrases), pa.array(sizes), pa.array(packed, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "part", "phrases", "bytes", "packed"])
+
+
+def unpacked_phrases(phrases: int, size: int, packed: pa.Scalar) -> pa.Table:
+    """(phrase, n) of one row of ``packed_phrases``."""
+    data = np.frombuffer(pa.decompress(packed.as_buffer(), phrases * 8 + size, "zstd"), np.uint8)
+    n = np.ascontiguousarray(data[: phrases * 8].reshape(8, -1).T).view(np.int64).ravel()
+    text = data[phrases * 8 :]
+    ends = np.flatnonzero(text == 0x0A)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    return pa.table({"phrase": _slices(text, starts, ends - starts), "n": n})
+
+
 def count_exactly(texts: DataFrame, known: np.ndarray, places: int) -> DataFrame:
     """(lang, phrase, words, n) of every phrase that looks frequent; a phrase of no words counts all words."""
     frequent = texts.sparkSession.sparkContext.broadcast(known)
-    names = ["lang", "phrase", "words", "n"]
-
-    def added_up(keys: list[np.ndarray], found: list[pa.RecordBatch]) -> pa.RecordBatch:
-        _, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        rows = pa.Table.from_batches(found).combine_chunks()
-        n = np.bincount(same, rows.column("n").to_numpy()).astype(np.int64)
-        return rows.take(pa.array(first)).set_column(3, "n", pa.array(n)).combine_chunks().to_batches()[0]
+    parts = max(1, places * WORDS_PER_PLACE // WORDS_PER_PART)
 
     def count(batches):
         known, keys, found, held = frequent.value, [], [], 0
-        for langs, run in runs(batches):
-            words = np.bincount(run.text, minlength=len(langs))
-            yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(langs)), pa.array(np.zeros(len(langs), np.int32)), pa.array(words)], names=names)
+
+        def add(key, languages, phrases, n):
+            keys.append(key)
+            found.append(pa.RecordBatch.from_arrays([languages, phrases, pa.array(n)], names=["lang", "phrase", "n"]))
+
+        for run in runs(batches):
+            words = np.bincount(run.language, minlength=len(run.languages))
+            add(run.language_hashes, run.languages, pa.array([""] * len(words)), words)
             lengths = run.ends - run.starts
             joined, word_at = _joined_words(run.data, run.starts, run.ends)
             for size, begins, place, _ in possible_phrases(run.codes, known, places):
-                begins = begins[known[place & (len(known) - 1)] != NEVER]
+                begins = begins[known[place % len(known)] != NEVER]
                 key, first, n = np.unique(window_hashes(run.hashes, begins, size), return_index=True, return_counts=True)
                 begin, last = begins[first], begins[first] + size - 1
                 text = _slices(joined, word_at[begin], word_at[last] + lengths[last] - word_at[begin])
-                sizes = pa.array(np.full(len(first), size, np.int32))
-                keys.append(key)
-                found.append(pa.RecordBatch.from_arrays([langs.take(pa.array(run.text[begin])), text, sizes, pa.array(n)], names=names))
+                add(key, run.languages.take(pa.array(run.language[begin])), text, n)
                 held += len(key)
             if held >= SENT_PHRASES:
-                yield added_up(keys, found)
-                keys, found, held = [], [], 0
-        if held:
-            yield added_up(keys, found)
+                yield packed_phrases(keys, found, parts)
+                keys.clear(), found.clear()
+                held = 0
+        if keys:
+            yield packed_phrases(keys, found, parts)
+
+    def total(rows: pa.Table) -> pa.Table:
+        lists = map(unpacked_phrases, *(rows.column(name).to_pylist() for name in ("phrases", "bytes")), rows.column("packed"))
+        added = pa.concat_tables(lists).group_by("phrase").aggregate([("n", "sum")])
+        phrase = added.column("phrase")
+        words = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1))
+        lang = pa.repeat(rows.column("lang")[0], len(added))
+        return pa.table({"lang": lang, "phrase": phrase, "words": words.cast(pa.int32()), "n": added.column("n_sum")})
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n bigint")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "lang string, part int, phrases bigint, bytes bigint, packed binary")
+    return counted.groupBy("lang", "part").applyInArrow(total, "lang string, phrase string, words int, n bigint")
 
 
 def coded_words(texts: DataFrame, shards: int) -> DataFrame:
     """(shard, words, codes): the corpus as packed word codes, dealt into shards run by run."""
 
     def code(batches):
-        for number, (_, run) in enumerate(runs(batches), TaskContext.get().partitionId()):
+        for number, run in enumerate(runs(batches), TaskContext.get().partitionId()):
             codes = run.codes
             columns = [pa.array([number % shards], pa.int32()), pa.array([len(codes)], pa.int64()), pa.array([codes.tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["shard", "words", "codes"])
@@ -277,14 +334,14 @@ def phrase_counts(
 
     A row with no words counts all words of the language. Null texts count as
     empty, and documents without a language share UNKNOWN_LANG. Repeated rows
-    count again. ``places`` (a power of two) is the size of the table of
-    counts; by default, it follows from the number of words.
+    count again. ``places`` (a multiple of PART_PLACES, or fewer) is the size of
+    the table of counts; by default, it is in proportion to the number of words.
     """
     texts = docs.where(docs["text"].isNotNull()).select(F.coalesce(docs["lang"], F.lit(UNKNOWN_LANG)).alias("lang"), docs["text"])
     coded = coded_words(texts, shards)
     if places is None:
         words = coded.agg(F.sum("words")).first()[0] or 0
-        places = max(MIN_PLACES, 1 << (words // WORDS_PER_PLACE).bit_length())
+        places = max(MIN_PLACES, (words // WORDS_PER_PLACE // PART_PLACES + 1) * PART_PLACES)
     counts = count_exactly(texts, frequent_places(coded, min_count, shards, places), places)
     return staged(spark, counts.where((F.col("words") == 0) | (F.col("n") >= min_count)), "phrase-counts")
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deltafeed.llm import phrases
@@ -119,3 +120,37 @@ def test_scores_beyond_64_bits_stay_exact(spark, monkeypatch):
 
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark, spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_packed_phrases_and_places_come_back_whole():
+    """Counts beyond 32 bits, empty phrases and several languages, over several parts."""
+    langs, texts, n = ["en", "de", "en", "en", "de"], ["a b", "é", "", "a b c", ""], [1, 300, 1 << 40, 7, 2]
+    rows = pa.RecordBatch.from_arrays([pa.array(langs), pa.array(texts), pa.array(n)], names=["lang", "phrase", "n"])
+    keys = np.arange(10, 15, dtype=np.uint64)
+    packed = phrases.packed_phrases([keys, keys], [rows, rows], 3)
+    found = [
+        (packed.column("lang")[k].as_py(), *row.values())
+        for k in range(len(packed))
+        for row in phrases.unpacked_phrases(*(packed.column(c)[k].as_py() for c in ("phrases", "bytes")), packed.column("packed")[k]).to_pylist()
+    ]
+    assert sorted(found) == sorted(zip(langs, texts, (2 * k for k in n)))
+    places = np.array([0, 0, 5, 300, 65535, 65536, 65537, 190_000])
+    sent = phrases.packed_places([places], 1 << 16)
+    assert [p + (part << 16) for part, gaps in zip(sent.column("part").to_pylist(), sent.column("places")) for p in phrases.unpacked_places(gaps)] == sorted(set(places.tolist()))
+
+
+def test_frequent_phrases_are_sent_in_few_rows(spark, monkeypatch):
+    """The rows that are shuffled follow the number of tasks and parts, not that of the phrases in them."""
+    sent, pack = spark.sparkContext.accumulator(0), phrases.packed_phrases
+
+    def spy(*given):
+        packed = pack(*given)
+        sent.add(len(packed))
+        return packed
+
+    monkeypatch.setattr(phrases, "packed_phrases", spy)
+    draw = random.Random(6)
+    rows = [(k, " ".join(f"w{draw.randrange(60)}" for _ in range(400)), "en", 1, "") for k in range(400)]
+    counts = phrases.phrase_counts(spark, spark.createDataFrame(rows, SCHEMA).repartition(2))
+    assert counts.count() > 3000
+    assert 0 < sent.value <= 2 * 4
