@@ -20,13 +20,19 @@ groups are therefore its buckets, and every link lies inside one.
 Copies are joined first. Then each document is compared with the first one of
 its buckets, which connects most of a large group of near copies. Trees are only
 built for buckets whose documents are then still apart.
+
+Only texts that are compared are shuffled. A table of bits tells most others apart
+while they are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deltafeed.llm.components import components
@@ -56,6 +62,13 @@ BUCKET_SHIFT = np.uint64(16)
 # Buckets that a document names, smallest first, so that two documents need not be compared in each bucket they share.
 NAMED_BUCKETS = 8
 
+# Bits per document in the table that tells which texts are needed, and bits of the largest table (64 MB).
+BITS_PER_ID = 16
+MAX_BITS = 1 << 29
+
+# Spark's bitmap functions deal bits into rows of this many.
+BITS_PER_ROW = 1 << 15
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -210,6 +223,43 @@ def links_between(groups: np.ndarray, keys: np.ndarray, firsts: np.ndarray) -> t
     return np.array(left, np.int64), np.array(right, np.int64)
 
 
+def may_be_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test for whether an id may be one of the ``id`` column of ``ids``.
+
+    It misses none of them and lets few others through, so that a join after it
+    need not shuffle all texts.
+    """
+    bits = min(MAX_BITS, (ids.count() * BITS_PER_ID // BITS_PER_ROW + 1) * BITS_PER_ROW)
+
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column.cast("bigint")), F.lit(bits)) + 1
+
+    places = ids.select(place(F.col("id")).alias("place"))
+    rows = places.groupBy(F.bitmap_bucket_number("place").alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")))
+    table = np.zeros((bits // BITS_PER_ROW, BITS_PER_ROW // 8), np.uint8)
+    for row, part in rows.toLocalIterator():
+        table[row - 1] = np.frombuffer(part, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: is_set(place(column))
+
+
+def texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the text of the document that their ``id`` names."""
+    return texts.where(may_be_among(rows)(texts["doc_id"])).join(rows, texts["doc_id"] == rows["id"])
+
+
+def texts_without(texts: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is not in ``left_out``."""
+    found = may_be_among(left_out.select(F.col("doc_id").alias("id")))(texts["doc_id"])
+    return texts.where(~found).unionByName(texts.where(found).join(left_out, "doc_id", "left_anti"))
+
+
 def compare_with_hubs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``hub``, ``member``) that are linked.
 
@@ -221,7 +271,7 @@ def compare_with_hubs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("member").alias("id"), "hub", F.pmod(F.xxhash64("member"), F.col("tasks")).cast("int").alias("task")
     )
     hubs = tasks.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
-    sent = texts.join(staged(texts.sparkSession, members.unionByName(hubs), "shingle-hubs"), texts["doc_id"] == F.col("id"))
+    sent = texts_of(texts, staged(texts.sparkSession, members.unionByName(hubs), "shingle-hubs"))
     sent = sent.select("hub", "id", "text", "task").repartition("hub", "task")
     sent = sent.sortWithinPartitions("hub", "task", F.col("id") != F.col("hub"))
 
@@ -306,7 +356,7 @@ def compare_buckets(entries: DataFrame, texts: DataFrame, points: DataFrame) ->
     placed = dealt.join(points, dealt["id"] == points["doc_id"]).select(*task, "id", "component", "n_shingles", "point", "named")
     near = placed.groupBy(*task).applyInArrow(with_partner, "bucket bigint, low bigint, high bigint, id bigint, component bigint")
     near = staged(texts.sparkSession, near, "shingle-partners")
-    sent = texts.join(near, texts["doc_id"] == F.col("id")).select(*task, "id", "component", "text")
+    sent = texts_of(texts, near).select(*task, "id", "component", "text")
 
     def run(rows: pa.Table) -> pa.Table:
         data, offsets = joined_bytes(rows.column("text").combine_chunks())
@@ -329,7 +379,7 @@ def link_texts(spark: SparkSession, texts: DataFrame, left_out: DataFrame, point
     ``doc_id`` of those without shingles and of all but one for each set of shingles.
     ``points`` has every document's ``n_shingles`` and count vector, ``point``.
     """
-    distinct = texts.join(left_out, "doc_id", "left_anti")
+    distinct = texts_without(texts, left_out)
     columns = {"doc_id": distinct["doc_id"], "size": F.ceil(F.octet_length(distinct["text"]) / 1024)}
     entries = map_texts(distinct, columns, distinct["text"], bucket_keys, "buckets array<bigint>")
     entries = entries.select("doc_id", "size", F.explode("buckets").alias("bucket")).repartition("bucket")
@@ -357,7 +407,7 @@ def join_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     sets = staged(spark, sets, "shingle-sets")
     alike = ["n_shingles", "one", "two"]
     copies = staged(spark, sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id")), "shingle-copies")
-    # Usually few documents are copies, so their ids are a smaller table to join with the texts than all others'.
+    # Usually few documents are copies, so few texts have to be looked up among their ids.
     left_out = staged(spark, sets.join(copies, alike, "left").where("first_id IS NULL OR doc_id <> first_id").select("doc_id"), "shingle-left-out")
     groups = link_texts(spark, docs.select("doc_id", "text"), left_out, sets.select("doc_id", "n_shingles", "point"))
     named = copies.join(groups, F.col("first_id") == F.col("node"), "left").select(*alike, F.coalesce("component", "first_id").alias("c"))

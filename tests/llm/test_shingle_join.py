@@ -100,3 +100,15 @@ def test_tree_finds_every_point_that_the_bound_lets_through():
 
 def test_no_documents_have_no_components(spark):
     assert shingle_join.join_documents(spark, spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_only_texts_that_are_looked_up_reach_the_join(spark):
+    """No text is missed, and nearly all others are told apart before they are shuffled."""
+    texts = spark.range(-3000, 3000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    rows = spark.createDataFrame([(k * 7 - 2900, k) for k in range(400)] + [(99_999, 0)], "id bigint, task int")
+    passed = {r[0] for r in texts.where(shingle_join.may_be_among(rows)(texts["doc_id"])).select("doc_id").collect()}
+    wanted = {k * 7 - 2900 for k in range(400)}
+    assert wanted <= passed and len(passed) < 2 * len(wanted)
+    assert sorted((r["id"], r["text"]) for r in shingle_join.texts_of(texts, rows).collect()) == [(k, f"text {k}") for k in sorted(wanted)]
+    without = shingle_join.texts_without(texts, rows.selectExpr("id AS doc_id"))
+    assert sorted(r["doc_id"] for r in without.collect()) == sorted(set(range(-3000, 3000)) - wanted)
